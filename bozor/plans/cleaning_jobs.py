@@ -32,6 +32,7 @@ from bozor.plans import silver
 from bozor.plans.staging import STAGING_MODELS, publish_views, view_row_counts
 from bozor.session import fresh_folder, run_started_at
 from bozor.sources.payments import feed_frames, provider_payments
+from bozor.sources.landing import land_csv, read_csv_text
 from bozor.sources.store import read_table, scan_table_path, write_table
 from bozor.sources.tables import read_raw
 
@@ -82,10 +83,15 @@ def silver_order_items(spark: SparkSession, root: str, at: datetime | None = Non
     return read_table(spark, path)
 
 
+def landed_ad_report(spark: SparkSession, root: str) -> DataFrame:
+    """Land the exported ad report as CSV in bronze and read it back as text with its header."""
+    return read_csv_text(spark, land_csv(_raw(spark, root, "ad_stats"), fresh_folder(spark, "bronze")))
+
+
 def silver_ad_stats(spark: SparkSession, root: str, at: datetime | None = None) -> DataFrame:
-    """Write the typed ad report and return the stored rows."""
+    """Land the ad report as CSV, type it into the silver table and return the stored rows."""
     path = fresh_folder(spark, "silver/ad_stats")
-    silver.write_silver_ad_stats(_raw(spark, root, "ad_stats"), path, at or run_started_at())
+    silver.write_silver_ad_stats(landed_ad_report(spark, root), path, at or run_started_at())
     return read_table(spark, path)
 
 
@@ -200,13 +206,17 @@ def union_payment_feeds(spark: SparkSession, root: str) -> DataFrame:
 # Staging views, the silver store and the full refresh
 # ---------------------------------------------------------------------------
 
+def _raw_input(name: str):
+    return lambda spark, root: _raw(spark, root, name)
+
+
 _SILVER_WRITERS = {
-    "customers": ("raw_customers", silver.write_silver_customers),
-    "orders": ("raw_orders", silver.write_silver_orders),
-    "products": ("raw_products", silver.write_silver_products),
-    "payments": ("payment_files", silver.write_silver_payments),
-    "order_items": ("raw_order_items", silver.write_silver_order_items),
-    "ad_stats": ("ad_stats", silver.write_silver_ad_stats),
+    "customers": (_raw_input("raw_customers"), silver.write_silver_customers),
+    "orders": (_raw_input("raw_orders"), silver.write_silver_orders),
+    "products": (_raw_input("raw_products"), silver.write_silver_products),
+    "payments": (_raw_input("payment_files"), silver.write_silver_payments),
+    "order_items": (_raw_input("raw_order_items"), silver.write_silver_order_items),
+    "ad_stats": (landed_ad_report, silver.write_silver_ad_stats),
 }
 
 
@@ -222,8 +232,8 @@ def build_silver(
     at = at or run_started_at()
     reports = {}
     for table in tables or list(_SILVER_WRITERS):
-        raw_name, writer = _SILVER_WRITERS[table]
-        reports[table] = writer(_raw(spark, root, raw_name), f"{base}/{table}", at, format)
+        read_input, writer = _SILVER_WRITERS[table]
+        reports[table] = writer(read_input(spark, root), f"{base}/{table}", at, format)
     return reports
 
 

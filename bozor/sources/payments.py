@@ -68,30 +68,51 @@ def latest_landing(files: DataFrame) -> DataFrame:
     return latest.select("file_name", "latest.*").select(*files.columns)
 
 
+def readable_document(body: Column, document: Column) -> Column:
+    """The body is a JSON array whose elements are all objects.
+
+    A truncated, empty or otherwise unparsable body, or a lone object, is not.
+    """
+    every_object = F.coalesce(F.forall(document, lambda e: e.isNotNull()), F.lit(False))
+    return starts_with_array(body) & document.isNotNull() & every_object
+
+
 def parse_documents(files: DataFrame) -> DataFrame:
-    """Add ``document`` (the parsed array) and ``readable``.
+    """Add ``document`` (the parsed array) and ``readable``; each body is parsed once."""
+    parsed = files.withColumn("document", F.from_json("body", PAYMENT_DOCUMENT))
+    return parsed.withColumn("readable", readable_document(F.col("body"), F.col("document")))
+
 
-    Readable means the body is a JSON array whose elements are all objects; a
-    truncated, empty or otherwise unparsable body, or a lone object, is not.
+def file_entries(files: DataFrame, keep: list[str]) -> DataFrame:
+    """One row per payment object of each readable file, and one row per unreadable file.
+
+    Columns: `keep`, ``readable`` and the payment columns (null on the rows of
+    unreadable files). The body is parsed once, in a projection under the
+    generator; filters on ``readable`` apply to the generated rows, so they
+    never re-parse the body.
     """
-    document = F.from_json("body", PAYMENT_DOCUMENT)
-    readable = (
-        starts_with_array("body") & document.isNotNull() & F.coalesce(F.forall(document, lambda e: e.isNotNull()), F.lit(False))
-    )
-    return files.withColumn("document", document).withColumn("readable", readable)
+    parsed = files.select(*keep, "body", F.from_json("body", PAYMENT_DOCUMENT).alias("document"))
+    readable = readable_document(F.col("body"), F.col("document"))
+    null_object = F.lit(None).cast(PAYMENT_OBJECT)
+    entries = F.when(
+        readable, F.transform("document", lambda o: F.struct(F.lit(True).alias("readable"), o.alias("o")))
+    ).otherwise(F.array(F.struct(F.lit(False).alias("readable"), null_object.alias("o"))))
+    exploded = parsed.select(*keep, F.explode(entries).alias("e"))
+    return exploded.select(*keep, "e.readable", *[F.col(f"e.o.{c}").alias(c) for c in OBJECT_COLUMNS])
 
 
 def payment_objects(files: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per payment object of the readable files, with `keep` columns of the file."""
     keep = keep if keep is not None else ["file_name"]
-    parsed = parse_documents(files).filter("readable")
-    return parsed.select(*keep, F.inline("document"))
+    return file_entries(files, keep).filter("readable").select(*keep, *OBJECT_COLUMNS)
 
 
 def quarantined_landings(files: DataFrame, feeds: Mapping[str, str] | None = None) -> DataFrame:
-    """Every landing of a provider file whose body is not a JSON array of objects."""
+    """Every landing of a provider file whose body is not a JSON array of objects, body kept."""
     landings = provider_landings(files, feeds)
-    return parse_documents(landings).filter(~F.col("readable")).drop("document", "readable")
+    keep = [c for c in landings.columns if c != "body"]
+    unreadable = file_entries(landings.withColumn("_body", F.col("body")), keep + ["_body"]).filter(~F.col("readable"))
+    return unreadable.select(*keep, F.col("_body").alias("body")).select(*[c for c in files.columns] + ["feed"])
 
 
 def provider_payments(

@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 from bozor.functions import rules
 from bozor.functions.expressions import below_floor
 from bozor.operators.cleaning import dedup_exact
+from bozor.session import checkpoint_root, fresh_folder
 from bozor.sources.tables import read_raw
 
 HOLD_OUT_BUCKETS = 5
@@ -78,15 +79,23 @@ def _pipeline() -> Pipeline:
     return Pipeline(stages=[indexer, encoder, assembler, model])
 
 
-def train(labelled: DataFrame) -> PipelineModel:
-    """Fit on the training split, weighting the rare USD class up to balance the two classes."""
+def train(labelled: DataFrame, model_path: str | None = None) -> PipelineModel:
+    """Fit on the training split, weighting the rare USD class up to balance the two classes.
+
+    The fitted pipeline is saved (to `model_path`, or a fresh folder of the
+    lake) and loaded back, which leaves out the training summary: scoring
+    then ships only the coefficients to the executors.
+    """
     training = labelled.filter(F.col("split") == "train")
     counts = training.agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("positives")).first()
     n, positives = counts["n"], counts["positives"] or 0.0
     if n == 0 or positives in (0, n):
         raise ValueError("the training split needs products of both classes")
     weight = F.when(F.col("label") == 1.0, F.lit(n / (2.0 * positives))).otherwise(F.lit(n / (2.0 * (n - positives))))
-    return _pipeline().fit(training.withColumn("weight", weight))
+    fitted = _pipeline().fit(training.withColumn("weight", weight))
+    path = model_path or fresh_folder(labelled.sparkSession, "models/usd_price_error")
+    fitted.write().overwrite().save(path)
+    return PipelineModel.load(path)
 
 
 def score(model: PipelineModel, labelled: DataFrame) -> DataFrame:
@@ -108,6 +117,7 @@ def score(model: PipelineModel, labelled: DataFrame) -> DataFrame:
 def usd_price_error_model(spark: SparkSession, root: str) -> DataFrame:
     """Train the USD-price detector on the product and order-line extracts and score every product."""
     labelled = labelled_products(read_raw(spark, root, "raw_products"), read_raw(spark, root, "raw_order_items"))
+    checkpoint_root(spark)
     labelled = labelled.checkpoint()
     return score(train(labelled), labelled)
 
@@ -121,8 +131,8 @@ def evaluation(scored: DataFrame) -> DataFrame:
         tp = F.count_if(F.col(predicted) & F.col("is_usd_error_label"))
         return [
             F.avg(hit.cast(T.DoubleType())).alias(f"{prefix}_accuracy"),
-            (tp / F.count_if(predicted)).alias(f"{prefix}_precision"),
-            (tp / F.count_if("is_usd_error_label")).alias(f"{prefix}_recall"),
+            F.try_divide(tp, F.count_if(predicted)).alias(f"{prefix}_precision"),
+            F.try_divide(tp, F.count_if("is_usd_error_label")).alias(f"{prefix}_recall"),
         ]
 
     return test.agg(

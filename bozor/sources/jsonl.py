@@ -7,6 +7,7 @@ dataset reads back unchanged with the table's declared schema.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CORRUPT_COLUMN = "_corrupt_record"
@@ -38,13 +39,17 @@ def scan_jsonl(
 
     In the default permissive mode a broken line becomes a row of nulls; with
     `corrupt_column` set, that column holds the line's exact text. Keys not in
-    the schema are dropped and absent keys read as null.
+    the schema are dropped and absent keys read as null. With a corrupt
+    column, lines are read as text and parsed with ``from_json``, so any
+    column, the corrupt one alone included, can be queried.
     """
-    reader = spark.read.option("mode", mode)
-    if corrupt_column:
-        schema = T.StructType(schema.fields + [T.StructField(corrupt_column, T.StringType(), True)])
-        reader = reader.option("columnNameOfCorruptRecord", corrupt_column)
-    return reader.schema(schema).json(path)
+    if not corrupt_column:
+        return spark.read.option("mode", mode).schema(schema).json(path)
+    full = T.StructType(schema.fields + [T.StructField(corrupt_column, T.StringType(), True)])
+    options = {"mode": mode, "columnNameOfCorruptRecord": corrupt_column}
+    lines = spark.read.text(path).filter(F.trim("value") != "")
+    parsed = lines.select(F.from_json("value", full, options).alias("row"))
+    return parsed.select(*[F.col(f"row.{field.name}").alias(field.name) for field in full.fields])
 
 
 def scan_json_inferred(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> DataFrame:

@@ -61,22 +61,56 @@ def relationships_failures(child: DataFrame, column: str, parent: DataFrame, par
     return orphans.agg(F.count(F.lit(1)).alias("failures"))
 
 
+def _column_checks(df: DataFrame, model: str, checks: Sequence[Check]) -> DataFrame:
+    """not_null and accepted_values checks of one model, all in one aggregation over it."""
+    metrics = []
+    for i, check in enumerate(checks):
+        column = F.col(check.column)
+        if check.test == "not_null":
+            metrics.append(F.count_if(column.isNull()).alias(f"c{i}"))
+        else:
+            outside = column.isNotNull() & ~column.isin(list(check.values))
+            metrics.append(F.count_distinct(F.when(outside, column)).alias(f"c{i}"))
+    counts = df.agg(*metrics)
+    stacked = F.inline(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(check.model).alias("model"),
+                    F.lit(check.column).alias("column_name"),
+                    F.lit(check.test).alias("test"),
+                    F.col(f"c{i}").cast(T.LongType()).alias("failures"),
+                )
+                for i, check in enumerate(checks)
+            ]
+        )
+    )
+    return counts.select(stacked)
+
+
 def run_checks(models: dict[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
-    """One row per check: model, column_name, test, failures and passed (failures = 0)."""
+    """One row per check: model, column_name, test, failures and passed (failures = 0).
+
+    Row-local tests (not_null, accepted_values) of a model share one
+    aggregation; unique needs a grouping per column and relationships an
+    anti join.
+    """
     results = []
+    row_local: dict[str, list[Check]] = {}
     for check in checks:
         df = models[check.model]
+        if check.test in ("not_null", "accepted_values"):
+            row_local.setdefault(check.model, []).append(check)
+            continue
         if check.test == "unique":
             failures = unique_failures(df, check.column)
-        elif check.test == "not_null":
-            failures = not_null_failures(df, check.column)
-        elif check.test == "accepted_values":
-            failures = accepted_values_failures(df, check.column, check.values)
         elif check.test == "relationships":
             failures = relationships_failures(df, check.column, models[check.parent_model], check.parent_column)
         else:
             raise ValueError(f"unknown test {check.test!r}")
         results.append(_result(check, failures))
+    for model, model_checks in row_local.items():
+        results.append(_column_checks(models[model], model, model_checks))
     union = results[0]
     for result in results[1:]:
         union = union.unionByName(result)

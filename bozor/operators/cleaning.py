@@ -20,13 +20,20 @@ from bozor.functions.expressions import below_floor, col_of, utc_from_labelled_z
 from bozor.functions.schemas import MONEY
 
 
-def dedup_exact(df: DataFrame) -> DataFrame:
+def dedup_exact(df: DataFrame, cluster_by: list[str] | None = None) -> DataFrame:
     """Keep one copy of each distinct row over all columns, nulls equal.
 
     Rows that share a key but differ in any other column all stay: no field
     says which version is newer, so none is preferred. Spark plans this as a
     partial aggregate before the shuffle and a final one after it.
+
+    With `cluster_by`, rows are hash-partitioned on those columns instead, and
+    the deduplication runs inside each partition; later groupings and joins on
+    the same columns then need no shuffle of their own. Use it only for keys
+    spread evenly over rows (an order id), never for a hot key.
     """
+    if cluster_by:
+        return df.repartition(*cluster_by).dropDuplicates()
     return df.dropDuplicates()
 
 

@@ -27,7 +27,8 @@ from bozor.sources.tables import read_raw
 
 
 def _silver_orders(spark: SparkSession, root: str) -> DataFrame:
-    return clean_orders(read_raw(spark, root, "raw_orders"))
+    """Silver orders, hash-partitioned by order_id for the per-order rollups that follow."""
+    return clean_orders(read_raw(spark, root, "raw_orders"), cluster_by=["order_id"])
 
 
 def _month(ts: F.Column | str) -> F.Column:
@@ -60,7 +61,7 @@ def revenue_by_city_month(spark: SparkSession, root: str) -> DataFrame:
     per_customer = facts.groupBy("customer_id", _month("ordered_at_utc").alias("month")).agg(
         F.count(F.lit(1)).alias("orders"), F.sum("total_uzs").alias("gross_uzs")
     )
-    cities = customer_cities(clean_customers(read_raw(spark, root, "raw_customers")))
+    cities = customer_cities(clean_customers(read_raw(spark, root, "raw_customers"), cluster_by=["customer_id"]))
     joined = per_customer.join(cities, "customer_id", "left")
     return joined.groupBy("city", "month").agg(
         F.sum("orders").cast(T.LongType()).alias("orders"), money_sum("gross_uzs").alias("gross_uzs")
@@ -87,7 +88,7 @@ def monthly_fulfillment_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def conflicting_order_versions(spark: SparkSession, root: str) -> DataFrame:
     """Orders with two or more distinct rows after exact deduplication, with their statuses."""
-    distinct_rows = dedup_exact(read_raw(spark, root, "raw_orders"))
+    distinct_rows = dedup_exact(read_raw(spark, root, "raw_orders"), cluster_by=["order_id"])
     versions = distinct_rows.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("versions"),
         F.array_sort(F.collect_set("status")).alias("statuses"),
@@ -97,9 +98,9 @@ def conflicting_order_versions(spark: SparkSession, root: str) -> DataFrame:
 
 def order_total_vs_items(spark: SparkSession, root: str) -> DataFrame:
     """Orders whose stored total differs from the sum of their distinct order lines."""
-    orders = dedup_exact(read_raw(spark, root, "raw_orders"))
+    orders = dedup_exact(read_raw(spark, root, "raw_orders"), cluster_by=["order_id"])
     totals = orders.groupBy("order_id").agg(F.max("total_uzs").alias("order_total_uzs"))
-    lines = dedup_exact(read_raw(spark, root, "raw_order_items"))
+    lines = dedup_exact(read_raw(spark, root, "raw_order_items"), cluster_by=["order_id"])
     line_totals = lines.groupBy("order_id").agg(money_sum("line_total_uzs").alias("items_total_uzs"))
     joined = totals.join(line_totals, "order_id", "left")
     differs = F.col("items_total_uzs").isNull() | (F.col("items_total_uzs") != F.col("order_total_uzs"))
@@ -153,7 +154,7 @@ def monthly_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_new_customers(spark: SparkSession, root: str) -> DataFrame:
     """Customer accounts per month of first registration, and how many are guests."""
-    customers = clean_customers(read_raw(spark, root, "raw_customers"))
+    customers = clean_customers(read_raw(spark, root, "raw_customers"), cluster_by=["customer_id"])
     per_customer = customers.groupBy("customer_id").agg(
         F.min("registered_at").alias("registered_at"),
         F.max(F.coalesce(F.col("is_guest"), F.lit(False))).alias("is_guest"),

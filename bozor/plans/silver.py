@@ -62,10 +62,19 @@ AD_STAT_COLUMNS = [
 # ---------------------------------------------------------------------------
 
 
-def clean_orders(raw: DataFrame, at: datetime | None = None, zones: Iterable[str] = rules.CONVERTED_ZONES) -> DataFrame:
-    """Drop exact duplicates, type the three times, add the UTC order time and the load stamp."""
+def clean_orders(
+    raw: DataFrame,
+    at: datetime | None = None,
+    zones: Iterable[str] = rules.CONVERTED_ZONES,
+    cluster_by: list[str] | None = None,
+) -> DataFrame:
+    """Drop exact duplicates, type the three times, add the UTC order time and the load stamp.
+
+    `cluster_by` (for example ``["order_id"]``) partitions the result by
+    those columns for per-order steps that follow (see ``dedup_exact``).
+    """
     return (
-        raw.transform(dedup_exact)
+        raw.transform(dedup_exact, cluster_by)
         .transform(parse_wall_clocks, ["ordered_at", "shipped_at", "delivered_at"])
         .transform(normalize_to_utc, "ordered_at", "tz_label", zones)
         .transform(stamp_ingested, at)
@@ -77,11 +86,12 @@ def clean_customers(
     raw: DataFrame,
     at: datetime | None = None,
     spellings: Mapping[str, Iterable[str]] | None = None,
+    cluster_by: list[str] | None = None,
 ) -> DataFrame:
     """Drop exact duplicates, type the registration time, map the city spelling, stamp the load."""
     lookup = lookup_table(raw.sparkSession, spellings)
     return (
-        raw.transform(dedup_exact)
+        raw.transform(dedup_exact, cluster_by)
         .transform(parse_wall_clocks, ["registered_at"])
         .transform(canonicalize, lookup, "city")
         .transform(stamp_ingested, at)

@@ -8,6 +8,7 @@ write tables write under a fresh folder of the lake root (see
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -97,15 +98,8 @@ def silver_ad_stats(spark: SparkSession, root: str, at: datetime | None = None)
 
 def silver_stage_row_counts(spark: SparkSession, root: str, at: datetime | None = None) -> DataFrame:
     """Stage row counts of the customers, orders, products and payments jobs, from the writing run."""
-    at = at or run_started_at()
-    base = fresh_folder(spark, "silver")
-    reports = [
-        silver.write_silver_customers(_raw(spark, root, "raw_customers"), f"{base}/customers", at),
-        silver.write_silver_orders(_raw(spark, root, "raw_orders"), f"{base}/orders", at),
-        silver.write_silver_products(_raw(spark, root, "raw_products"), f"{base}/products", at),
-        silver.write_silver_payments(_raw(spark, root, "payment_files"), f"{base}/payments", at),
-    ]
-    return silver.stage_counts_frame(spark, reports)
+    reports = build_silver(spark, root, fresh_folder(spark, "silver"), ["customers", "orders", "products", "payments"], at)
+    return silver.stage_counts_frame(spark, reports.values())
 
 
 def payment_feed_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -227,14 +221,26 @@ def build_silver(
     tables: list[str] | None = None,
     at: datetime | None = None,
     format: str = "parquet",
+    parallel: bool = True,
 ) -> dict[str, silver.JobReport]:
-    """Write the chosen silver tables under `base`, all stamped with the same `at`."""
+    """Write the chosen silver tables under `base`, all stamped with the same `at`.
+
+    The tables do not depend on each other, so their jobs are submitted
+    together from a thread pool and Spark runs them side by side; a small
+    table's job no longer leaves the cluster idle while it finishes.
+    """
     at = at or run_started_at()
-    reports = {}
-    for table in tables or list(_SILVER_WRITERS):
+    chosen = tables or list(_SILVER_WRITERS)
+
+    def build(table: str) -> silver.JobReport:
         read_input, writer = _SILVER_WRITERS[table]
-        reports[table] = writer(read_input(spark, root), f"{base}/{table}", at, format)
-    return reports
+        return writer(read_input(spark, root), f"{base}/{table}", at, format)
+
+    if not parallel or len(chosen) == 1:
+        return {table: build(table) for table in chosen}
+    with ThreadPoolExecutor(max_workers=len(chosen)) as pool:
+        futures = {table: pool.submit(build, table) for table in chosen}
+        return {table: future.result() for table, future in futures.items()}
 
 
 def _staging_view(spark: SparkSession, root: str, model: str, at: datetime | None) -> DataFrame:

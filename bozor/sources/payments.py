@@ -51,9 +51,35 @@ def feed_of(file_name: Column, feeds: Mapping[str, str] | None = None) -> Column
     return result
 
 
+def literal_prefix(pattern: str) -> str:
+    """The fixed text a LIKE pattern starts with (up to its first wildcard), unescaped."""
+    prefix, escaped = [], False
+    for char in pattern:
+        if escaped:
+            prefix.append(char)
+            escaped = False
+        elif char == "\\":
+            escaped = True
+        elif char in "%_":
+            break
+        else:
+            prefix.append(char)
+    return "".join(prefix)
+
+
 def provider_landings(files: DataFrame, feeds: Mapping[str, str] | None = None) -> DataFrame:
-    """Every landing of a provider file, tagged with its feed; stray files are left out."""
-    return files.withColumn("feed", feed_of(F.col("file_name"), feeds)).filter(F.col("feed").isNotNull())
+    """Every landing of a provider file, tagged with its feed; stray files are left out.
+
+    A prefix test on the file name runs first: Parquet can push it to the scan
+    and skip row groups of stray files; the exact pattern then decides.
+    """
+    feeds = rules.PAYMENT_FEEDS if feeds is None else feeds
+    prefixes = [literal_prefix(pattern) for pattern in feeds.values()]
+    prefilter = F.lit(False)
+    for prefix in prefixes:
+        prefilter = prefilter | F.col("file_name").startswith(prefix)
+    tagged = files.filter(prefilter).withColumn("feed", feed_of(F.col("file_name"), feeds))
+    return tagged.filter(F.col("feed").isNotNull())
 
 
 def latest_landing(files: DataFrame) -> DataFrame:

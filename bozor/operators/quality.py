@@ -55,10 +55,16 @@ def accepted_values_failures(df: DataFrame, column: str, values: Iterable[str])
 
 
 def relationships_failures(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    """Child rows whose non-null value has no parent row."""
+    """Child rows whose non-null value has no parent row.
+
+    Child rows are counted per value first (a partial aggregation, so a value
+    held by a large share of rows arrives as one row), and only the distinct
+    values meet the parent keys in the anti join.
+    """
     keys = parent.select(F.col(parent_column).alias(column)).filter(F.col(column).isNotNull()).distinct()
-    orphans = child.filter(F.col(column).isNotNull()).join(keys, column, "left_anti")
-    return orphans.agg(F.count(F.lit(1)).alias("failures"))
+    per_value = child.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
+    orphans = per_value.join(keys, column, "left_anti")
+    return orphans.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("failures"))
 
 
 def _column_checks(df: DataFrame, model: str, checks: Sequence[Check]) -> DataFrame:

@@ -19,7 +19,7 @@ from bozor.functions.expressions import (
 from bozor.operators.rollups import SUM_MONEY, money_sum, ratio
 from bozor.plans.silver import clean_payments
 from bozor.session import fresh_folder
-from bozor.sources.payments import latest_landing, provider_payments, quarantined_landings
+from bozor.sources.payments import latest_landing, payment_documents, provider_payments, quarantined_landings
 from bozor.sources.store import read_table, write_table
 from bozor.sources.tables import read_raw
 
@@ -41,6 +41,11 @@ def with_order_match(payments: DataFrame, order_ids: DataFrame) -> DataFrame:
     return joined.withColumn("is_orphan", orphan).drop("_known")
 
 
+def scan_payment_documents(spark: SparkSession, root: str, provider: str = "payme") -> DataFrame:
+    """One provider's whole-file JSON documents, one row per payment object, corrupt bodies marked."""
+    return payment_documents(read_raw(spark, root, "payment_files"), provider)
+
+
 def orphan_payments(spark: SparkSession, root: str) -> DataFrame:
     """Silver payment rows whose non-null order_id matches no order."""
     payments = _silver_payments(spark, root).filter(F.col("order_id").isNotNull())

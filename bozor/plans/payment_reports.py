@@ -117,6 +117,34 @@ def duplicate_payment_deliveries(spark: SparkSession, root: str) -> DataFrame:
     return per_payment.filter(F.col("deliveries") > 1)
 
 
+def payment_status_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per payment_id: its deliveries, the statuses they carried in landing order, and the latest.
+
+    A payment is settled when its latest delivered status is paid, failed or
+    cancelled. Deliveries of one payment are few, so each history is small;
+    ties in landing time are ordered by file name, then status.
+    """
+    objects = provider_payments(read_raw(spark, root, "payment_files"), keep=["file_name", "landed_at"])
+    delivery = F.struct("landed_at", "file_name", "status", "source")
+    per_payment = objects.filter(F.col("payment_id").isNotNull()).groupBy("payment_id").agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.min("landed_at").alias("first_landed_at"),
+        F.max("landed_at").alias("last_landed_at"),
+        F.array_sort(F.collect_list(delivery)).alias("history"),
+    )
+    latest = F.element_at("history", -1)
+    return per_payment.select(
+        "payment_id",
+        latest["source"].alias("source"),
+        "deliveries",
+        "first_landed_at",
+        "last_landed_at",
+        F.transform("history", lambda d: d["status"]).alias("status_history"),
+        latest["status"].alias("latest_status"),
+        F.coalesce(latest["status"].isin("paid", "failed", "cancelled"), F.lit(False)).alias("settled"),
+    )
+
+
 def late_payment_records(spark: SparkSession, root: str, max_lag_hours: float = 24.0) -> DataFrame:
     """Payment objects that landed more than `max_lag_hours` after they were paid (Tashkent clock)."""
     objects = provider_payments(read_raw(spark, root, "payment_files"), keep=["file_name", "landed_at"])

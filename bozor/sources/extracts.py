@@ -11,6 +11,7 @@ appends to what is there.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -48,20 +49,27 @@ def extract_tables(
     allow_list: Iterable[str] = rules.EXTRACT_ALLOW_LIST,
     mode: str = "overwrite",
     schema_name: str = "public",
+    parallel: bool = True,
 ) -> list[ExtractResult]:
     """Extract every allow-listed table in full to ``<destination>/<schema>-<table>.jsonl``.
 
     `read` returns a table as a DataFrame (see ``parquet_tables`` and
     ``bozor.sources.jdbc.jdbc_tables``). Rows are counted during the write.
+    The tables' jobs are submitted together so Spark runs them side by side.
     """
-    results = []
-    for table in select_tables(available, allow_list):
+
+    def extract(table: str) -> ExtractResult:
         observation = Observation(f"extract_{table}")
         df = read(table).observe(observation, F.count(F.lit(1)).alias("rows"))
         path = f"{destination.rstrip('/')}/{extract_file_name(table, schema_name)}"
         write_jsonl(df, path, mode)
-        results.append(ExtractResult(table, path, int(observation.get["rows"])))
-    return results
+        return ExtractResult(table, path, int(observation.get["rows"]))
+
+    chosen = select_tables(available, allow_list)
+    if not parallel or len(chosen) <= 1:
+        return [extract(table) for table in chosen]
+    with ThreadPoolExecutor(max_workers=len(chosen)) as pool:
+        return list(pool.map(extract, chosen))
 
 
 def parquet_tables(spark: SparkSession, root: str, names: Mapping[str, str]) -> TableReader:

@@ -277,19 +277,23 @@ def publish_staging_views(
     return view_row_counts(spark, views)
 
 
-def write_silver_table(spark: SparkSession, root: str, format: str = "parquet", at: datetime | None = None) -> DataFrame:
+def write_silver_table(
+    spark: SparkSession, root: str, format: str = "parquet", at: datetime | None = None, path: str | None = None
+) -> DataFrame:
     """Write silver orders twice to one path and return what the path then holds."""
     at = at or run_started_at()
-    path = fresh_folder(spark, "silver/orders")
+    path = path or fresh_folder(spark, "silver/orders")
     cleaned = silver.clean_orders(_raw(spark, root, "raw_orders"), at)
     write_table(cleaned, path, format)
     write_table(cleaned, path, format)
     return read_table(spark, path, format)
 
 
-def scan_silver_by_path(spark: SparkSession, root: str, format: str = "parquet", at: datetime | None = None) -> DataFrame:
+def scan_silver_by_path(
+    spark: SparkSession, root: str, format: str = "parquet", at: datetime | None = None, path: str | None = None
+) -> DataFrame:
     """Store silver products, then query them in SQL by format and path alone."""
-    path = fresh_folder(spark, "silver/products")
+    path = path or fresh_folder(spark, "silver/products")
     silver.write_silver_products(_raw(spark, root, "raw_products"), path, at or run_started_at(), format)
     return scan_table_path(spark, path, format, "product_id, is_usd_error_detected, price_uzs_clean")
 

@@ -9,6 +9,7 @@ action, so the input is scanned once per job rather than once per count.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime
 from decimal import Decimal
@@ -259,8 +260,12 @@ def write_silver_payments(
     cleaned = scaled.withColumn("paid_at", wall_clock("paid_at")).transform(stamp_ingested, at).select(*PAYMENT_COLUMNS)
     written, written_obs = _count(cleaned, "payments_written")
     if quarantine_path:
-        write_table(quarantined_landings(files), quarantine_path, format)
-    write_table(written, path, format)
+        with ThreadPoolExecutor(max_workers=1) as pool:
+            quarantine = pool.submit(write_table, quarantined_landings(files), quarantine_path, format)
+            write_table(written, path, format)
+            quarantine.result()
+    else:
+        write_table(written, path, format)
     return JobReport(
         "payments", path,
         {

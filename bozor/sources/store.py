@@ -7,17 +7,16 @@ so readers never see the files of a job that stopped part way.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
-from bozor.session import is_local_path, local_path
+from bozor.session import qualified_path
 
 
-def _normalise(path: str) -> str:
-    if is_local_path(path):
-        return os.path.realpath(local_path(path)).rstrip("/") + "/"
-    return path.rstrip("/") + "/"
+def _same_form(uri: str) -> str:
+    """One spelling per location: ``file:///x`` and ``file:/x`` compare equal, with a trailing slash."""
+    if uri.startswith("file:///"):
+        uri = "file:/" + uri[len("file:///"):]
+    return uri.rstrip("/") + "/"
 
 
 def input_roots(df: DataFrame) -> list[str]:
@@ -29,11 +28,12 @@ def check_no_overlap(df: DataFrame, path: str) -> None:
     """Refuse a destination that contains, or lies inside, a path the DataFrame reads.
 
     Overwriting a table that the same plan reads would delete the input before
-    it is read; the check runs before anything is deleted.
+    it is read; the check runs before anything is deleted. The destination is
+    qualified once; Spark's listing of the input files is already qualified.
     """
-    destination = _normalise(path)
+    destination = _same_form(qualified_path(df.sparkSession, path))
     for source in input_roots(df):
-        src = _normalise(source)
+        src = _same_form(source)
         if src.startswith(destination) or destination.startswith(src):
             raise ValueError(f"refusing to write {path}: the query reads {source} from inside it")
 

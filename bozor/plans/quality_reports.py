@@ -8,7 +8,7 @@ task, so no group is ever gathered into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -120,20 +120,19 @@ def heavy_hitters(df: DataFrame, column: str, threshold: float = 0.01, candidate
     A frequent-items sketch (Karp, Schenker and Papadimitriou; one pass,
     at most 1/`candidate_support` counters per task) proposes candidates; it
     never misses a value above its support, so every value above `threshold`
-    is among them. Only those candidates (a proven, small list) are then
-    counted exactly, so the reported counts carry no sketch error.
+    is among them. A second pass counts the candidates exactly, with every
+    other row in one remaining group that supplies the total; that result has
+    at most 1/`candidate_support` + 1 rows, so the reported counts carry no
+    sketch error and nothing large is gathered anywhere.
     """
     if not 0 < candidate_support < threshold:
         raise ValueError("candidate_support must lie between 0 and threshold")
-    total = df.count()
-    if total == 0:
-        return df.sparkSession.createDataFrame([], f"{column} bigint, lines bigint, share double")
-    candidates = df.stat.freqItems([column], candidate_support).first()[0]
-    candidates = [value for value in candidates if value is not None]
-    counted = df.filter(F.col(column).isin(candidates)).groupBy(column).agg(F.count(F.lit(1)).alias("lines"))
-    return counted.filter(F.col("lines") >= F.lit(threshold * total)).select(
-        column, "lines", (F.col("lines").cast(T.DoubleType()) / F.lit(float(total))).alias("share")
-    )
+    candidates = [value for value in df.stat.freqItems([column], candidate_support).first()[0] if value is not None]
+    key = F.when(F.col(column).isin(candidates), F.col(column))
+    counted = df.groupBy(key.alias(column)).agg(F.count(F.lit(1)).alias("lines"))
+    with_total = counted.withColumn("total", F.sum("lines").over(Window.partitionBy()))
+    hot = with_total.filter(F.col(column).isNotNull() & (F.col("lines") >= F.lit(threshold) * F.col("total")))
+    return hot.select(column, "lines", (F.col("lines").cast(T.DoubleType()) / F.col("total")).alias("share"))
 
 
 def approx_hot_products(spark: SparkSession, root: str, threshold: float = 0.01) -> DataFrame:

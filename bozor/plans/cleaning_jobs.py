@@ -200,6 +200,7 @@ def union_payment_feeds(spark: SparkSession, root: str) -> DataFrame:
 # Staging views, the silver store and the full refresh
 # ---------------------------------------------------------------------------
 
+
 def _raw_input(name: str):
     return lambda spark, root: _raw(spark, root, name)
 
@@ -270,10 +271,12 @@ def stg_products(spark: SparkSession, root: str, at: datetime | None = None) ->
 def publish_staging_views(
     spark: SparkSession, root: str, select: list[str] | None = None, at: datetime | None = None
 ) -> DataFrame:
-    """Write the four silver tables, publish the staging views and count each view's rows."""
+    """Write the silver tables behind the selected views (default all), publish them and count each view's rows."""
+    models = list(STAGING_MODELS) if select is None else list(select)
+    tables = [STAGING_MODELS[model][0] for model in models]
     base = fresh_folder(spark, "silver")
-    reports = build_silver(spark, root, base, ["customers", "orders", "products", "payments"], at)
-    views = publish_views(spark, {name: report.path for name, report in reports.items()}, select)
+    reports = build_silver(spark, root, base, tables, at)
+    views = publish_views(spark, {name: report.path for name, report in reports.items()}, models)
     return view_row_counts(spark, views)
 
 

@@ -139,3 +139,12 @@ def test_silver_payments_never_shuffle_payment_objects(spark, small_dir):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert plan.count("Exchange") == 1
     assert "Python" not in plan
+
+
+def test_publish_a_subset_of_views(spark, small_dir):
+    counts = {r.view_name: r.rows for r in cleaning_jobs.publish_staging_views(spark, small_dir, ["stg_products"], AT).collect()}
+    assert counts == {"stg_products": clean_products(read_raw(spark, small_dir, "raw_products"), AT).count()}
+    assert spark.table("stg_products").columns == [
+        "product_id", "name", "category", "price_listed", "price_uzs_clean", "is_usd_error_detected", "stock",
+        "is_active", "silver_ingested_at",
+    ]

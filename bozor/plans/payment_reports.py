@@ -19,7 +19,14 @@ from bozor.functions.expressions import (
 from bozor.operators.rollups import SUM_MONEY, money_sum, ratio
 from bozor.plans.silver import clean_payments
 from bozor.session import fresh_folder
-from bozor.sources.payments import latest_landing, payment_documents, provider_payments, quarantined_landings
+from bozor.operators.cleaning import scale_minor_units
+from bozor.sources.payments import (
+    latest_landing,
+    payment_documents,
+    provider_landings,
+    provider_payments,
+    quarantined_landings,
+)
 from bozor.sources.store import read_table, write_table
 from bozor.sources.tables import read_raw
 
@@ -117,23 +124,31 @@ def duplicate_payment_deliveries(spark: SparkSession, root: str) -> DataFrame:
     return per_payment.filter(F.col("deliveries") > 1)
 
 
-def payment_status_history(spark: SparkSession, root: str) -> DataFrame:
-    """Per payment_id: its deliveries, the statuses they carried in landing order, and the latest.
+def payment_histories(files: DataFrame) -> DataFrame:
+    """Per payment_id: deliveries, first and last landing, and every delivery in landing order.
 
-    A payment is settled when its latest delivered status is paid, failed or
-    cancelled. Deliveries of one payment are few, so each history is small;
-    ties in landing time are ordered by file name, then status.
+    Deliveries of one payment are few, so each history array is small; ties in
+    landing time are ordered by file name, then status.
     """
-    objects = provider_payments(read_raw(spark, root, "payment_files"), keep=["file_name", "landed_at"])
-    delivery = F.struct("landed_at", "file_name", "status", "source")
-    per_payment = objects.filter(F.col("payment_id").isNotNull()).groupBy("payment_id").agg(
+    objects = provider_payments(files, keep=["file_name", "landed_at"]).transform(scale_minor_units)
+    delivery = F.struct("landed_at", "file_name", "status", "source", "order_id", "amount_uzs")
+    return objects.filter(F.col("payment_id").isNotNull()).groupBy("payment_id").agg(
         F.count(F.lit(1)).alias("deliveries"),
         F.min("landed_at").alias("first_landed_at"),
         F.max("landed_at").alias("last_landed_at"),
         F.array_sort(F.collect_list(delivery)).alias("history"),
     )
+
+
+def payment_status_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per payment_id: its deliveries, the statuses they carried in landing order, and the latest.
+
+    A payment is settled when its latest delivered status is paid, failed or
+    cancelled.
+    """
+    histories = payment_histories(read_raw(spark, root, "payment_files"))
     latest = F.element_at("history", -1)
-    return per_payment.select(
+    return histories.select(
         "payment_id",
         latest["source"].alias("source"),
         "deliveries",
@@ -145,6 +160,35 @@ def payment_status_history(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def stale_pending_payments(spark: SparkSession, root: str, min_days: float = 7.0) -> DataFrame:
+    """Payments whose latest delivered status is still `pending` at least `min_days` after they first landed.
+
+    Age is measured up to the latest landing of any provider file, so the
+    report describes the drop folder as it stands, not the clock of the run.
+    """
+    files = read_raw(spark, root, "payment_files")
+    as_of = provider_landings(files).agg(F.max("landed_at")).first()[0]
+    if as_of is None:
+        return spark.createDataFrame(
+            [], "payment_id string, source string, order_id bigint, amount_uzs decimal(18,2), "
+            "first_landed_at timestamp, pending_days double"
+        )
+    histories = payment_histories(files)
+    latest = F.element_at("history", -1)
+    age_days = (F.unix_micros(F.lit(as_of).cast(T.TimestampType())) - F.unix_micros("first_landed_at")).cast(
+        T.DoubleType()
+    ) / F.lit(MICROS_PER_HOUR * 24)
+    pending = histories.filter(latest["status"] == "pending").withColumn("pending_days", age_days)
+    return pending.filter(F.col("pending_days") >= min_days).select(
+        "payment_id",
+        latest["source"].alias("source"),
+        latest["order_id"].alias("order_id"),
+        latest["amount_uzs"].alias("amount_uzs"),
+        "first_landed_at",
+        "pending_days",
+    )
+
+
 def late_payment_records(spark: SparkSession, root: str, max_lag_hours: float = 24.0) -> DataFrame:
     """Payment objects that landed more than `max_lag_hours` after they were paid (Tashkent clock)."""
     objects = provider_payments(read_raw(spark, root, "payment_files"), keep=["file_name", "landed_at"])

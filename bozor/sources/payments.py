@@ -30,10 +30,10 @@ def read_drop_folder(spark: SparkSession, path: str, pattern: str | None = None)
     `landed_at` is the file's modification time and `file_id` a hash of its
     full path. `pattern` is an optional glob on file names.
     """
-    reader = spark.read.option("wholetext", True)
+    reader = spark.read
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
-    files = reader.text(path)
+    files = reader.text(path, wholetext=True)
     return files.select(
         F.xxhash64(F.col("_metadata.file_path")).alias("file_id"),
         F.col("_metadata.file_name").alias("file_name"),

@@ -42,10 +42,10 @@ def landed_files_stream(spark: SparkSession, path: str, max_files_per_trigger: i
 
 def drop_folder_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the drop folder itself: each new file read whole, landed_at its modification time."""
-    reader = spark.readStream.option("wholetext", "true").option("latestFirst", "false")
+    reader = spark.readStream.option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.text(path)
+    files = reader.text(path, wholetext=True)
     return files.select(
         F.xxhash64(F.col("_metadata.file_path")).alias("file_id"),
         F.col("_metadata.file_name").alias("file_name"),

@@ -78,3 +78,23 @@ def test_silver_payments_keep_every_object(spark, medium_dir):
     silver = cleaning_jobs.silver_payments(spark, medium_dir)
     feeds = {r.feed: r.rows for r in cleaning_jobs.payment_feed_counts(spark, medium_dir).collect()}
     assert silver.count() == feeds[None] == feeds["payme"] + feeds["click"]
+
+
+def test_drop_folder_of_real_files(spark):
+    import os
+
+    from bozor.session import fresh_folder, local_path
+    from bozor.sources.payments import read_drop_folder
+
+    folder = local_path(fresh_folder(spark, "drops"))
+    os.makedirs(folder)
+    # Drop files made up for the test, one of them a stray export.
+    files = {"payme_20240101_01.json": PAYME_BODY, "click_20240101_01.json": CLICK_BODY, "click-export_1.csv": "id\n1\n"}
+    for name, text in files.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as handle:
+            handle.write(text)
+    landed = read_drop_folder(spark, folder)
+    assert sorted(r.file_name for r in landed.collect()) == sorted(files)
+    bodies = {r.file_name: r.body for r in landed.collect()}
+    assert bodies["payme_20240101_01.json"] == PAYME_BODY
+    assert sorted(r.payment_id for r in clean_payments(landed).collect()) == ["77", "aa01", "aa02"]

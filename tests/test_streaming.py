@@ -65,3 +65,22 @@ def test_restart_neither_loses_nor_repeats_rows(spark):
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
     quarantined = read_incremental_quarantine(spark, output).collect()
     assert [(r.file_name, r.body) for r in quarantined] == [("payme_20240102_b.json", SECOND[1][3])]
+
+
+def test_stream_straight_from_a_drop_folder(spark):
+    import os
+
+    from bozor.session import local_path
+    from bozor.streaming.payment_drops import drop_folder_stream
+
+    drops = fresh_folder(spark, "drops")
+    os.makedirs(local_path(drops))
+    # Pretty-printed over several lines, as providers send them.
+    for name, body_text in (("payme_20240105_a.json", body("p9")), ("click_20240105_a.json", body("c9", source="click"))):
+        with open(os.path.join(local_path(drops), name), "w", encoding="utf-8") as handle:
+            handle.write(body_text.replace(", ", ",\n  ").replace("[", "[\n").replace("]", "\n]\n"))
+    run = fresh_folder(spark, "stream")
+    query = start_incremental_payments(drop_folder_stream(spark, drops), f"{run}/out", f"{run}/checkpoint", AT)
+    query.awaitTermination()
+    rows = read_incremental_payments(spark, f"{run}/out").collect()
+    assert sorted((r.payment_id, str(r.amount_uzs)) for r in rows) == [("c9", "1000.00"), ("p9", "10.00")]

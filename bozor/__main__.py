@@ -55,6 +55,7 @@ def main(argv: list[str] | None = None) -> int:
     commands.add_parser("list", help="list the jobs")
     refresh = commands.add_parser("refresh", help="rebuild every silver table and publish the staging views")
     refresh.add_argument("tables")
+    refresh.add_argument("--check", action="store_true", help="run the data tests on the published views")
     run = commands.add_parser("run", help="run one job and show or store its result")
     run.add_argument("job")
     run.add_argument("tables")
@@ -73,6 +74,8 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(args.master, "bozor", conf)
     if args.command == "refresh":
         cleaning_jobs.refresh_all_silver(spark, args.tables).show(truncate=False)
+        if args.check:
+            quality_reports.check_published_views(spark).show(truncate=False)
         return 0
     if args.job not in available:
         parser.error(f"unknown job {args.job!r}; see `python -m bozor list`")

@@ -18,7 +18,7 @@ from bozor.functions.schemas import MONEY, RAW_KEYS
 from bozor.operators.cleaning import dedup_exact
 from bozor.operators.quality import Check, inflation, run_checks
 from bozor.plans.silver import clean_customers, clean_orders, clean_payments, clean_products
-from bozor.plans.staging import stg_customers, stg_orders, stg_payments, stg_products
+from bozor.plans.staging import STAGING_MODELS, stg_customers, stg_orders, stg_payments, stg_products
 from bozor.sources.tables import read_raw
 
 # Generic tests on the staging views.
@@ -60,6 +60,13 @@ def data_quality_tests(spark: SparkSession, root: str) -> DataFrame:
     return run_checks(staging_models(spark, root), STAGING_CHECKS)
 
 
+def check_published_views(spark: SparkSession) -> DataFrame:
+    """The same tests run on the staging views published in this session (after a refresh),
+    reading the stored silver tables instead of rebuilding them."""
+    models = {name: spark.table(name) for name in STAGING_MODELS}
+    return run_checks(models, STAGING_CHECKS)
+
+
 def bronze_inflation_report(spark: SparkSession, root: str) -> DataFrame:
     """Rows, distinct rows, distinct keys and inflation of each raw extract."""
     frames = [inflation(read_raw(spark, root, name), name, key) for name, key in RAW_KEYS.items()]

@@ -148,3 +148,12 @@ def test_publish_a_subset_of_views(spark, small_dir):
         "product_id", "name", "category", "price_listed", "price_uzs_clean", "is_usd_error_detected", "stock",
         "is_active", "silver_ingested_at",
     ]
+
+
+def test_data_tests_on_published_views_match_the_rebuilt_models(spark, small_dir):
+    from bozor.plans.quality_reports import check_published_views, data_quality_tests
+
+    cleaning_jobs.refresh_all_silver(spark, small_dir, AT)
+    on_views = {(r.model, r.column_name, r.test): r.failures for r in check_published_views(spark).collect()}
+    rebuilt = {(r.model, r.column_name, r.test): r.failures for r in data_quality_tests(spark, small_dir).collect()}
+    assert on_views == rebuilt and len(on_views) == 13

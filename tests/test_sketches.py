@@ -63,3 +63,24 @@ def test_distinct_buyer_estimates(spark):
     }
     assert got["2024-01-01"] == 97
     assert abs(got["2024-01-02"] - 50_000) <= 0.05 * 50_000
+
+
+def test_payment_delay_quantiles_have_small_rank_error(spark, medium_dir):
+    from bozor.functions.expressions import minutes_between
+    from bozor.plans.silver import clean_orders, clean_payments
+
+    paid = clean_payments(read_raw(spark, medium_dir, "payment_files")).filter(
+        (F.col("status") == "paid") & F.col("paid_at").isNotNull()
+    )
+    first_order = clean_orders(read_raw(spark, medium_dir, "raw_orders")).groupBy("order_id").agg(
+        F.min("ordered_at").alias("ordered_at")
+    )
+    delays: dict = {}
+    rows = paid.join(first_order, "order_id").select("source", minutes_between("ordered_at", "paid_at").alias("d"))
+    for row in rows.collect():
+        if row.d is not None:
+            delays.setdefault(row.source, []).append(row.d)
+    for row in quality_reports.payment_delay_quantiles(spark, medium_dir).collect():
+        values = delays[row.source]
+        assert row.payments == len(values)
+        assert _rank_ok(values, row.p50_minutes, 0.5) and _rank_ok(values, row.p95_minutes, 0.95)

@@ -141,7 +141,8 @@ def monthly_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
         "month_offset", F.months_between("month", "cohort").cast(T.IntegerType())
     )
     cells = activity.groupBy("cohort", "month_offset").agg(F.count(F.lit(1)).alias("active"))
-    sizes = per_customer.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
+    # Every customer orders in its own cohort month, so offset 0 counts the whole cohort.
+    sizes = cells.filter(F.col("month_offset") == 0).select("cohort", F.col("active").alias("cohort_size"))
     return cells.join(sizes, "cohort").select(
         "cohort", "month_offset", "cohort_size", "active", ratio("active", "cohort_size").alias("retention")
     )

@@ -30,20 +30,23 @@ def ratio(numerator: F.Column | str, denominator: F.Column | str) -> F.Column:
     return F.when(den != 0, num.cast(T.DoubleType()) / den.cast(T.DoubleType()))
 
 
-def order_facts(silver_orders: DataFrame) -> DataFrame:
+def order_facts(silver_orders: DataFrame, with_customers: bool = False) -> DataFrame:
     """One row per order_id from silver orders.
 
     total_uzs: largest total among its rows; ordered_at_utc: earliest non-null
-    UTC time; customer_id: smallest non-null customer; customers: every
-    distinct non-null customer; cancelled: any row has status `cancelled`.
+    UTC time; customer_id: smallest non-null customer; cancelled: any row has
+    status `cancelled`. With `with_customers`, also ``customers``: every
+    distinct non-null customer of the order (a small set per order).
     """
-    return silver_orders.groupBy("order_id").agg(
+    metrics = [
         F.max("total_uzs").alias("total_uzs"),
         F.min("ordered_at_utc").alias("ordered_at_utc"),
         F.min("customer_id").alias("customer_id"),
-        F.collect_set("customer_id").alias("customers"),
         F.max(F.coalesce(F.col("status") == "cancelled", F.lit(False))).alias("cancelled"),
-    )
+    ]
+    if with_customers:
+        metrics.append(F.collect_set("customer_id").alias("customers"))
+    return silver_orders.groupBy("order_id").agg(*metrics)
 
 
 def order_clock_facts(silver_orders: DataFrame) -> DataFrame:

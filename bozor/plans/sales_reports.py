@@ -118,7 +118,7 @@ def customer_order_summary(spark: SparkSession, root: str) -> DataFrame:
     An order with rows under several customers counts for each of them; the
     per-order rollup carries its distinct customers, so no join is needed.
     """
-    facts = order_facts(_silver_orders(spark, root))
+    facts = order_facts(_silver_orders(spark, root), with_customers=True)
     pairs = facts.select(F.explode("customers").alias("customer_id"), "order_id", "total_uzs", "ordered_at_utc")
     return pairs.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("orders"),

@@ -133,9 +133,13 @@ def monthly_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     orders = _silver_orders(spark, root).filter(
         F.col("customer_id").isNotNull() & F.col("ordered_at_utc").isNotNull()
     )
-    active_months = orders.select("customer_id", _month("ordered_at_utc").alias("month")).distinct()
-    per_customer = active_months.groupBy("customer_id").agg(
-        F.min("month").alias("cohort"), F.collect_list("month").alias("months")
+    # A customer's set of active months is bounded by the calendar span, and
+    # partial aggregation merges it per map task, so a customer with a large
+    # share of all orders still reaches the shuffle as one small row per task.
+    per_customer = (
+        orders.groupBy("customer_id")
+        .agg(F.collect_set(_month("ordered_at_utc")).alias("months"))
+        .withColumn("cohort", F.array_min("months"))
     )
     activity = per_customer.select("customer_id", "cohort", F.explode("months").alias("month")).withColumn(
         "month_offset", F.months_between("month", "cohort").cast(T.IntegerType())

@@ -124,37 +124,62 @@ def duplicate_payment_deliveries(spark: SparkSession, root: str) -> DataFrame:
     return per_payment.filter(F.col("deliveries") > 1)
 
 
+def _deliveries(files: DataFrame) -> DataFrame:
+    """Payment objects with a payment_id, with their landing time, file and UZS amount."""
+    objects = provider_payments(files, keep=["file_name", "landed_at"]).transform(scale_minor_units)
+    return objects.filter(F.col("payment_id").isNotNull())
+
+
+# A delivery in landing order: ties in landing time go by file name, then status.
+_DELIVERY = ["landed_at", "file_name", "status", "source", "order_id", "amount_uzs"]
+
+
 def payment_histories(files: DataFrame) -> DataFrame:
-    """Per payment_id: deliveries, first and last landing, and every delivery in landing order.
+    """Per payment_id: deliveries, first and last landing, and its ``latest`` delivery.
 
-    Deliveries of one payment are few, so each history array is small; ties in
-    landing time are ordered by file name, then status.
+    Every column is a plain aggregate (the latest delivery is the largest
+    delivery struct), so partial aggregation leaves one row per payment and map
+    task however many times a payment was delivered.
     """
-    objects = provider_payments(files, keep=["file_name", "landed_at"]).transform(scale_minor_units)
-    delivery = F.struct("landed_at", "file_name", "status", "source", "order_id", "amount_uzs")
-    return objects.filter(F.col("payment_id").isNotNull()).groupBy("payment_id").agg(
+    return _deliveries(files).groupBy("payment_id").agg(
         F.count(F.lit(1)).alias("deliveries"),
         F.min("landed_at").alias("first_landed_at"),
         F.max("landed_at").alias("last_landed_at"),
-        F.array_sort(F.collect_list(delivery)).alias("history"),
+        F.max(F.struct(*_DELIVERY)).alias("latest"),
     )
 
 
 def payment_status_history(spark: SparkSession, root: str) -> DataFrame:
-    """Per payment_id: its deliveries, the statuses they carried in landing order, and the latest.
+    """Per payment_id: its deliveries, each status it carried in the order it first landed, and the latest.
 
-    A payment is settled when its latest delivered status is paid, failed or
-    cancelled.
+    Deliveries are first folded per (payment_id, status), so the history of a
+    payment holds at most one entry per status value whatever its number of
+    deliveries. A payment is settled when its latest delivered status is paid,
+    failed or cancelled.
     """
-    histories = payment_histories(read_raw(spark, root, "payment_files"))
-    latest = F.element_at("history", -1)
+    per_status = _deliveries(read_raw(spark, root, "payment_files")).groupBy("payment_id", "status").agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.min("landed_at").alias("first_landed_at"),
+        F.max("landed_at").alias("last_landed_at"),
+        F.max(F.struct(*_DELIVERY)).alias("latest"),
+        F.min(F.struct("landed_at", "file_name")).alias("first_seen"),
+    )
+    seen = F.struct(F.col("first_seen.landed_at"), F.col("first_seen.file_name"), F.col("status"))
+    histories = per_status.groupBy("payment_id").agg(
+        F.sum("deliveries").alias("deliveries"),
+        F.min("first_landed_at").alias("first_landed_at"),
+        F.max("last_landed_at").alias("last_landed_at"),
+        F.max("latest").alias("latest"),
+        F.array_sort(F.collect_list(seen)).alias("seen"),
+    )
+    latest = F.col("latest")
     return histories.select(
         "payment_id",
         latest["source"].alias("source"),
         "deliveries",
         "first_landed_at",
         "last_landed_at",
-        F.transform("history", lambda d: d["status"]).alias("status_history"),
+        F.transform("seen", lambda d: d["status"]).alias("status_history"),
         latest["status"].alias("latest_status"),
         F.coalesce(latest["status"].isin("paid", "failed", "cancelled"), F.lit(False)).alias("settled"),
     )
@@ -174,7 +199,7 @@ def stale_pending_payments(spark: SparkSession, root: str, min_days: float = 7.0
             "first_landed_at timestamp, pending_days double"
         )
     histories = payment_histories(files)
-    latest = F.element_at("history", -1)
+    latest = F.col("latest")
     age_days = (F.unix_micros(F.lit(as_of).cast(T.TimestampType())) - F.unix_micros("first_landed_at")).cast(
         T.DoubleType()
     ) / F.lit(MICROS_PER_HOUR * 24)

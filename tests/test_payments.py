@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 from bozor.functions.schemas import PAYMENT_FILES
@@ -98,3 +98,36 @@ def test_drop_folder_of_real_files(spark):
     bodies = {r.file_name: r.body for r in landed.collect()}
     assert bodies["payme_20240101_01.json"] == PAYME_BODY
     assert sorted(r.payment_id for r in clean_payments(landed).collect()) == ["77", "aa01", "aa02"]
+
+
+def test_status_history_lists_each_status_once_in_first_landing_order(spark):
+    import json
+
+    from bozor.plans.payment_reports import payment_status_history
+    from bozor.session import fresh_folder
+    from bozor.sources.tables import table_path
+
+    # Payment drops made up for the test: "p1" goes pending, pending, paid, then
+    # pending again; "hot" is delivered in many files; "p2" gets two statuses in one file.
+    deliveries = [("p1", "pending", 1), ("p1", "pending", 2), ("p1", "paid", 3), ("p1", "pending", 4)]
+    deliveries += [("hot", "pending" if day % 7 else "failed", day) for day in range(1, 300)]
+    deliveries += [("hot", "paid", 300)]
+    rows = []
+    for file_id, (payment, status, day) in enumerate(deliveries):
+        body = json.dumps([{"payment_id": payment, "order_id": 1, "amount": 100, "status": status, "source": "click"}])
+        rows.append((file_id, f"click_{file_id:05d}.json", datetime(2024, 1, 1) + timedelta(days=day), body))
+    rows.append((900, "click_99999.json", datetime(2025, 1, 1), json.dumps([
+        {"payment_id": "p2", "status": "paid", "source": "click"},
+        {"payment_id": "p2", "status": "pending", "source": "click"},
+    ])))
+    root = fresh_folder(spark, "history")
+    spark.createDataFrame(rows, PAYMENT_FILES).write.parquet(table_path(root, "payment_files"))
+
+    got = {r.payment_id: r for r in payment_status_history(spark, root).collect()}
+    assert got["p1"].status_history == ["pending", "paid"]
+    assert got["p1"].latest_status == "pending" and got["p1"].settled is False
+    assert got["p1"].deliveries == 4
+    assert got["hot"].status_history == ["pending", "failed", "paid"]
+    assert got["hot"].deliveries == 300 and got["hot"].latest_status == "paid" and got["hot"].settled is True
+    # Same landing and file: statuses tie and go in name order; the latest is the larger status.
+    assert got["p2"].status_history == ["paid", "pending"] and got["p2"].latest_status == "pending"

@@ -24,7 +24,7 @@ THRESHOLDS: list[tuple[str, float | None, float | None, int]] = [
     ("mean_word_chars", 2.0, 25.0, 50),
     ("symbols_per_word", None, 0.3, 0),
     ("stop_word_share", 0.02, None, 50),
-    ("dup_line_share", None, 0.3, 0),
+    ("dup_line_share", None, 0.5, 0),
     ("bullet_line_share", None, 0.9, 50),
 ]
 
@@ -51,15 +51,12 @@ def repeated_words(words: Column) -> Column:
     """
     windows = F.transform(
         F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))),
-        lambda w, i: F.struct(F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)).alias("h"), i.alias("i")),
+        lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)),
     )
 
     def covered(ordered: Column) -> Column:
-        twice = F.filter(
-            ordered,
-            lambda x, i: (x["h"] == F.get(ordered, i - 1)["h"]).eqNullSafe(True)
-            | (x["h"] == F.get(ordered, i + 1)["h"]).eqNullSafe(True),
-        )
+        same = lambda x, i: (x["h"] == F.get(ordered, i)["h"]).eqNullSafe(True)
+        twice = F.filter(ordered, lambda x, i: same(x, i - 1) | same(x, i + 1))
         places = F.sort_array(F.transform(twice, lambda x: x["i"]))
         return held_once(
             places,
@@ -70,11 +67,11 @@ def repeated_words(words: Column) -> Column:
             ),
         )
 
-    hashes = lambda w: F.transform(w, lambda x: x["h"])
+    placed = lambda w: F.transform(w, lambda h, i: F.struct(h.alias("h"), i.alias("i")))
     return held_once(
         windows,
-        lambda w: F.when(F.size(F.array_distinct(hashes(w))) == F.size(w), F.lit(0)).otherwise(
-            held_once(F.sort_array(w), covered)
+        lambda w: F.when(F.size(F.array_distinct(w)) == F.size(w), F.lit(0)).otherwise(
+            held_once(F.sort_array(placed(w)), covered)
         ),
     )
 

@@ -76,9 +76,8 @@ def _sketches(width: int, lower: bool, rows: int):
                     keys.append(key.astype(np.int64))
                 else:
                     keys.append(None)
-            yield pd.DataFrame(
-                {"doc_id": batch["doc_id"], "n_shingles": sizes, "set_a": first, "set_b": second, "bands": keys}
-            )
+            own = {"n_shingles": sizes, "set_a": first, "set_b": second, "bands": keys}
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "text_key": batch["text_key"], **own})
 
     return run
 
@@ -147,23 +146,25 @@ def _links_across(percent: int):
 def near_duplicate_groups(
     docs: DataFrame, width: int = 5, percent: int = 80, lower: bool = True, scratch: Scratch | None = None
 ) -> DataFrame:
-    """(doc_id, n_shingles, component_id, kept, set_a, set_b) for every row of ``docs``.
+    """(doc_id, n_shingles, component_id, kept, text_key) for every row of ``docs``.
 
     Documents are linked when their sets of ``width``-word shingles have a
     Jaccard similarity of at least ``percent`` hundredths; ``component_id`` is
     the smallest doc_id that links lead to. Texts without words (null, empty or
     blank) have an empty set and are linked with nothing. Rows that repeat a
     doc_id each get a row. Other columns of ``docs`` are not read. A null
-    doc_id counts as larger than any other. ``set_a`` and ``set_b`` identify
-    the shingle set.
+    doc_id counts as larger than any other. ``text_key`` is ``xxhash64(text)``.
     """
     scratch = scratch or Scratch(docs.sparkSession, "near-duplicates")
     no_id = F.lit(2**63 - 1)
-    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), no_id).alias("doc_id"), F.col("text").cast("string"))
+    text = F.col("text").cast("string")
+    texts = docs.select(
+        F.coalesce(F.col("doc_id").cast("long"), no_id).alias("doc_id"), F.xxhash64(text).alias("text_key"), text.alias("text")
+    )
     sketched = scratch.keep(
         texts.mapInPandas(
             _sketches(width, lower, band_rows(percent / 100)),
-            "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>",
+            "doc_id long, text_key long, n_shingles long, set_a long, set_b long, bands array<long>",
         ),
         "sketches",
     )
@@ -263,13 +264,30 @@ def near_duplicate_groups(
             "n_shingles",
             F.nullif("component_id", no_id).alias("component_id"),
             (F.col("doc_id") == F.col("component_id")).alias("kept"),
-            "set_a",
-            "set_b",
+            "text_key",
         )
     )
 
 
+def one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80, scratch: Scratch | None = None) -> DataFrame:
+    """The rows of ``docs`` without near duplicates: of each group the row with the smallest doc_id stays.
+
+    Of rows that share that doc_id, one stays. Texts without words have no duplicates and all stay.
+    """
+    groups = near_duplicate_groups(docs, width, percent, scratch=scratch)
+    first = (
+        groups.where("n_shingles > 0")
+        .groupBy("component_id")
+        .agg(F.min(F.struct("doc_id", "text_key")).alias("row"))
+        .select("row.doc_id", "row.text_key")
+    )
+    blank = groups.where("n_shingles = 0").select("doc_id", "text_key")
+    wanted = first.union(blank).distinct().select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
+    same = docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"].cast("string")) == F.col("_key"))
+    return docs.join(wanted, same, "left_semi").dropDuplicates(["doc_id", "text"])
+
+
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of near-duplicate documents: three-word shingles, similarity of 85 hundredths or more."""
     docs = spark.read.parquet(table_path(root, "documents"))
-    return near_duplicate_groups(docs, width=3, percent=85).drop("set_a", "set_b")
+    return near_duplicate_groups(docs, width=3, percent=85).drop("text_key")

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from bozor.llm.quality_rules import held_once
 from bozor.llm.ranks import running_total
 from bozor.llm.scratch import Scratch
 from bozor.llm.shingles import mix
@@ -171,6 +172,35 @@ def mixed_sizes(docs: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     )
 
 
+def mixed_documents(docs: DataFrame, scratch: Scratch | None = None) -> DataFrame:
+    """The mix itself: ``docs`` (doc_id, text, source, ...) with the stretches of text that the mix takes.
+
+    A text read in several passes gives a row for each pass, of which only the
+    first and last may hold parts of it. Texts that aren't taken give no row.
+    All other columns pass unchanged.
+    """
+    scratch = scratch or Scratch(docs.sparkSession, "source-mix")
+    names = docs.columns
+    stored = scratch.keep(
+        docs.withColumns({"_row": F.monotonically_increasing_id(), "_size": word_count(F.col("text").cast("string"))}), "documents"
+    )
+    sized = stored.select("doc_id", "source", F.col("_row").alias("row"), F.col("_size").alias("size"))
+    placed, targets = placed_documents(sized, scratch)
+    stretches = (
+        taken_pieces(placed, targets)
+        .groupBy("source_key", "first_word", "pass")
+        .agg(F.sort_array(F.collect_list(F.struct("start", "words"))).alias("_stretches"), F.sum("words").alias("_taken"))
+    )
+    keyed = placed.where("size > 0").select(source_key(F.col("source")).alias("source_key"), "first_word", F.col("row").alias("_row"))
+    taken = keyed.join(stretches, ["source_key", "first_word"]).select("_row", "_stretches", "_taken")
+    words = F.regexp_extract_all("text", F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))  # with the space after each
+    cut = held_once(
+        words, lambda w: F.array_join(F.flatten(F.transform("_stretches", lambda s: F.slice(w, s["start"] + 1, s["words"]))), "")
+    )
+    text = F.when(F.col("_taken") == F.col("_size"), F.col("text")).otherwise(cut)
+    return stored.join(taken, "_row").withColumn("text", text).select(*[F.col(f"`{c}`") for c in names])
+
+
 def document_mix(spark: SparkSession, root: str) -> DataFrame:
     """What a mix of all stored documents takes from each of them."""
     return mixed_sizes(spark.read.parquet(table_path(root, "documents")))

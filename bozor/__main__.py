@@ -25,7 +25,7 @@ from bozor.plans import (
     review_reports,
     sales_reports,
 )
-from bozor.session import LAKE_ROOT_KEY, build_session
+from bozor.session import LAKE_ROOT_KEY, build_session, lake_root
 from bozor.sources.store import write_table
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -61,6 +61,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("tables")
     run.add_argument("--output", help="store the result at this path instead of showing it")
     run.add_argument("--format", default="parquet")
+    run.add_argument("--rows", type=int, default=50, help="how many rows to show without --output (default 50)")
     for sub in (refresh, run):
         sub.add_argument("--lake", help=f"lake root ({LAKE_ROOT_KEY}); default: a folder in spark.checkpoint.dir")
         sub.add_argument("--master", help="Spark master when not set by spark-submit")
@@ -73,7 +74,9 @@ def main(argv: list[str] | None = None) -> int:
     conf = {LAKE_ROOT_KEY: args.lake} if args.lake else {}
     spark = build_session(args.master, "bozor", conf)
     if args.command == "refresh":
-        cleaning_jobs.refresh_all_silver(spark, args.tables).show(truncate=False)
+        base = f"{lake_root(spark)}/silver"  # the same place on every run: a refresh replaces the last one
+        cleaning_jobs.refresh_all_silver(spark, args.tables, base=base).show(truncate=False)
+        print(f"silver tables: {base}")
         if args.check:
             quality_reports.check_published_views(spark).show(truncate=False)
         return 0
@@ -83,7 +86,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.output:
         write_table(result, args.output, args.format)
     else:
-        result.show(50, truncate=False)
+        result.show(args.rows, truncate=False)
     return 0
 
 

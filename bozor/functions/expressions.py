@@ -112,8 +112,3 @@ def below_floor(price: Column | str, label: Column | str, floors: Mapping[str, D
     """
     floor = F.try_element_at(decimal_map(floors), col_of(label))
     return F.coalesce(col_of(price) < floor, F.lit(False))
-
-
-def starts_with_array(text: Column | str) -> Column:
-    """Whether a JSON document's first non-blank character opens an array."""
-    return F.ltrim(col_of(text)).startswith("[")

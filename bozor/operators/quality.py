@@ -44,16 +44,6 @@ def unique_failures(df: DataFrame, column: str) -> DataFrame:
     return repeated.agg(F.count(F.lit(1)).alias("failures"))
 
 
-def not_null_failures(df: DataFrame, column: str) -> DataFrame:
-    return df.agg(F.count_if(F.col(column).isNull()).alias("failures"))
-
-
-def accepted_values_failures(df: DataFrame, column: str, values: Iterable[str]) -> DataFrame:
-    """Distinct non-null values outside the accepted list."""
-    outside = df.filter(F.col(column).isNotNull() & ~F.col(column).isin(list(values)))
-    return outside.agg(F.count_distinct(column).alias("failures"))
-
-
 def relationships_failures(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
     """Child rows whose non-null value has no parent row.
 

@@ -235,7 +235,8 @@ def build_silver(
 
     def build(table: str) -> silver.JobReport:
         read_input, writer = _SILVER_WRITERS[table]
-        return writer(read_input(spark, root), f"{base}/{table}", at, format)
+        beside = {"quarantine_path": f"{base}/payments-quarantine"} if table == "payments" else {}
+        return writer(read_input(spark, root), f"{base}/{table}", at, format, **beside)
 
     if not parallel or len(chosen) == 1:
         return {table: build(table) for table in chosen}

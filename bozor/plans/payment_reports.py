@@ -230,7 +230,7 @@ def late_payment_records(spark: SparkSession, root: str, max_lag_hours: float =
 
 def daily_payment_volume(spark: SparkSession, root: str) -> DataFrame:
     """Per paid date and source: distinct paid payments and their UZS sum."""
-    paid = _silver_payments(spark, root).filter((F.col("status") == "paid") & F.col("paid_at").isNotNull())
+    paid = _silver_payments(spark, root).filter((F.col("status") == "paid") & F.col("paid_at").isNotNull() & F.col("payment_id").isNotNull())
     once = paid.groupBy(F.to_date("paid_at").alias("paid_date"), "source", "payment_id").agg(
         F.max("amount_uzs").alias("amount_uzs")
     )
@@ -271,11 +271,12 @@ def quarantine_corrupt_payment_files(spark: SparkSession, root: str) -> DataFram
 
 def landing_report(spark: SparkSession, root: str) -> DataFrame:
     """Per drop route: distinct files, total bytes and the largest file, latest landing of each name."""
-    files = latest_landing(read_raw(spark, root, "payment_files"))
+    landings = read_raw(spark, root, "payment_files").withColumn("bytes", F.octet_length("body").cast(T.LongType()))
+    files = latest_landing(landings.drop("body"))
     route = F.lit("unrouted")
     for prefix, target in reversed(list(rules.PAYMENT_ROUTES.items())):
         route = F.when(F.col("file_name").startswith(prefix), F.lit(target.split("/")[-1])).otherwise(route)
-    sized = files.select(route.alias("route"), "file_name", F.octet_length("body").cast(T.LongType()).alias("bytes"))
+    sized = files.select(route.alias("route"), "file_name", "bytes")
     return sized.groupBy("route").agg(
         F.count(F.lit(1)).alias("files"),
         F.sum("bytes").cast(T.LongType()).alias("bytes"),

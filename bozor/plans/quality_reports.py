@@ -17,7 +17,7 @@ from bozor.functions.expressions import minutes_between
 from bozor.functions.schemas import MONEY, RAW_KEYS
 from bozor.operators.cleaning import dedup_exact
 from bozor.operators.quality import Check, inflation, run_checks
-from bozor.plans.silver import clean_customers, clean_orders, clean_payments, clean_products
+from bozor.plans.silver import clean_customers, clean_orders, clean_payments, clean_products, type_orders
 from bozor.plans.staging import STAGING_MODELS, stg_customers, stg_orders, stg_payments, stg_products
 from bozor.sources.tables import read_raw
 
@@ -78,7 +78,7 @@ def bronze_inflation_report(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_daily_buyers(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct buying customers per UTC order date (HyperLogLog sketch per day)."""
-    orders = clean_orders(read_raw(spark, root, "raw_orders")).filter(
+    orders = type_orders(read_raw(spark, root, "raw_orders")).filter(
         F.col("customer_id").isNotNull() & F.col("ordered_at_utc").isNotNull()
     )
     return orders.groupBy(F.to_date("ordered_at_utc").alias("order_date_utc")).agg(
@@ -105,7 +105,7 @@ def payment_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
     paid = clean_payments(read_raw(spark, root, "payment_files")).filter(
         (F.col("status") == "paid") & F.col("paid_at").isNotNull()
     )
-    orders = clean_orders(read_raw(spark, root, "raw_orders")).groupBy("order_id").agg(
+    orders = type_orders(read_raw(spark, root, "raw_orders")).groupBy("order_id").agg(
         F.min("ordered_at").alias("ordered_at")
     )
     delays = paid.join(orders, "order_id").withColumn("delay", minutes_between("ordered_at", "paid_at"))

@@ -22,13 +22,13 @@ from bozor.operators.rollups import (
     product_sales,
     ratio,
 )
-from bozor.plans.silver import clean_customers, clean_orders, type_ad_report
+from bozor.plans.silver import type_ad_report, type_customers, type_orders
 from bozor.sources.tables import read_raw
 
 
-def _silver_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Silver orders, hash-partitioned by order_id for the per-order rollups that follow."""
-    return clean_orders(read_raw(spark, root, "raw_orders"), cluster_by=["order_id"])
+def _order_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Typed order rows for rollups that repeated rows can't change; nothing is shuffled yet."""
+    return type_orders(read_raw(spark, root, "raw_orders"))
 
 
 def _month(ts: F.Column | str) -> F.Column:
@@ -42,7 +42,7 @@ def _month(ts: F.Column | str) -> F.Column:
 
 def daily_order_value_utc(spark: SparkSession, root: str) -> DataFrame:
     """Per UTC order date: orders, gross value and cancelled orders, each order counted once."""
-    facts = order_facts(_silver_orders(spark, root)).filter(F.col("ordered_at_utc").isNotNull())
+    facts = order_facts(_order_rows(spark, root)).filter(F.col("ordered_at_utc").isNotNull())
     return facts.groupBy(F.to_date("ordered_at_utc").alias("order_date_utc")).agg(
         F.count(F.lit(1)).alias("orders"),
         money_sum("total_uzs").alias("gross_uzs"),
@@ -57,11 +57,11 @@ def revenue_by_city_month(spark: SparkSession, root: str) -> DataFrame:
     cities, so a customer holding a large share of orders reaches the join as
     one row per month.
     """
-    facts = order_facts(_silver_orders(spark, root)).filter(F.col("ordered_at_utc").isNotNull())
+    facts = order_facts(_order_rows(spark, root)).filter(F.col("ordered_at_utc").isNotNull())
     per_customer = facts.groupBy("customer_id", _month("ordered_at_utc").alias("month")).agg(
         F.count(F.lit(1)).alias("orders"), F.sum("total_uzs").alias("gross_uzs")
     )
-    cities = customer_cities(clean_customers(read_raw(spark, root, "raw_customers"), cluster_by=["customer_id"]))
+    cities = customer_cities(type_customers(read_raw(spark, root, "raw_customers")))
     joined = per_customer.join(cities, "customer_id", "left")
     return joined.groupBy("city", "month").agg(
         F.sum("orders").cast(T.LongType()).alias("orders"), money_sum("gross_uzs").alias("gross_uzs")
@@ -70,13 +70,13 @@ def revenue_by_city_month(spark: SparkSession, root: str) -> DataFrame:
 
 def order_fulfillment_times(spark: SparkSession, root: str) -> DataFrame:
     """Hours to ship and to deliver for every shipped order, on the order's own clock."""
-    facts = order_clock_facts(_silver_orders(spark, root)).filter(F.col("shipped_at").isNotNull())
+    facts = order_clock_facts(_order_rows(spark, root)).filter(F.col("shipped_at").isNotNull())
     return facts.select("order_id", "hours_to_ship", "hours_to_deliver")
 
 
 def monthly_fulfillment_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per month of order: orders, shipped, delivered and average hours to ship and deliver."""
-    facts = order_clock_facts(_silver_orders(spark, root)).filter(F.col("ordered_at").isNotNull())
+    facts = order_clock_facts(_order_rows(spark, root)).filter(F.col("ordered_at").isNotNull())
     return facts.groupBy(_month("ordered_at").alias("month")).agg(
         F.count(F.lit(1)).alias("orders"),
         F.count("shipped_at").alias("shipped"),
@@ -98,8 +98,7 @@ def conflicting_order_versions(spark: SparkSession, root: str) -> DataFrame:
 
 def order_total_vs_items(spark: SparkSession, root: str) -> DataFrame:
     """Orders whose stored total differs from the sum of their distinct order lines."""
-    orders = dedup_exact(read_raw(spark, root, "raw_orders"), cluster_by=["order_id"])
-    totals = orders.groupBy("order_id").agg(F.max("total_uzs").alias("order_total_uzs"))
+    totals = read_raw(spark, root, "raw_orders").groupBy("order_id").agg(F.max("total_uzs").alias("order_total_uzs"))
     lines = dedup_exact(read_raw(spark, root, "raw_order_items"), cluster_by=["order_id"])
     line_totals = lines.groupBy("order_id").agg(money_sum("line_total_uzs").alias("items_total_uzs"))
     joined = totals.join(line_totals, "order_id", "left")
@@ -118,7 +117,7 @@ def customer_order_summary(spark: SparkSession, root: str) -> DataFrame:
     An order with rows under several customers counts for each of them; the
     per-order rollup carries its distinct customers, so no join is needed.
     """
-    facts = order_facts(_silver_orders(spark, root), with_customers=True)
+    facts = order_facts(_order_rows(spark, root), with_customers=True)
     pairs = facts.select(F.explode("customers").alias("customer_id"), "order_id", "total_uzs", "ordered_at_utc")
     return pairs.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("orders"),
@@ -130,7 +129,7 @@ def customer_order_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     """Share of each first-order month cohort that orders again in each later month."""
-    orders = _silver_orders(spark, root).filter(
+    orders = _order_rows(spark, root).filter(
         F.col("customer_id").isNotNull() & F.col("ordered_at_utc").isNotNull()
     )
     # A customer's set of active months is bounded by the calendar span, and
@@ -159,7 +158,7 @@ def monthly_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_new_customers(spark: SparkSession, root: str) -> DataFrame:
     """Customer accounts per month of first registration, and how many are guests."""
-    customers = clean_customers(read_raw(spark, root, "raw_customers"), cluster_by=["customer_id"])
+    customers = type_customers(read_raw(spark, root, "raw_customers"))
     per_customer = customers.groupBy("customer_id").agg(
         F.min("registered_at").alias("registered_at"),
         F.max(F.coalesce(F.col("is_guest"), F.lit(False))).alias("is_guest"),
@@ -246,7 +245,7 @@ def ad_campaign_performance(spark: SparkSession, root: str) -> DataFrame:
 def ads_vs_orders_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily ad spend next to orders and gross value per Tashkent calendar day, with ROAS."""
     spend = daily_ad_spend(_silver_ads(spark, root)).select(F.col("report_day").alias("day"), "cost_uzs")
-    facts = order_facts(_silver_orders(spark, root)).filter(F.col("ordered_at_utc").isNotNull())
+    facts = order_facts(_order_rows(spark, root)).filter(F.col("ordered_at_utc").isNotNull())
     local_day = F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(rules.HOME_ZONE), F.col("ordered_at_utc")))
     orders = facts.groupBy(local_day.alias("day")).agg(
         F.count(F.lit(1)).alias("orders"), money_sum("total_uzs").alias("gross_uzs")

@@ -74,9 +74,19 @@ def clean_orders(
     `cluster_by` (for example ``["order_id"]``) partitions the result by
     those columns for per-order steps that follow (see ``dedup_exact``).
     """
+    return type_orders(dedup_exact(raw, cluster_by), at, zones)
+
+
+def type_orders(
+    rows: DataFrame, at: datetime | None = None, zones: Iterable[str] = rules.CONVERTED_ZONES
+) -> DataFrame:
+    """Silver order columns of every row given, repeated rows included.
+
+    Enough for reports that take a maximum, a minimum or a set per order, which
+    repeats can't change: they then aggregate before their first shuffle.
+    """
     return (
-        raw.transform(dedup_exact, cluster_by)
-        .transform(parse_wall_clocks, ["ordered_at", "shipped_at", "delivered_at"])
+        rows.transform(parse_wall_clocks, ["ordered_at", "shipped_at", "delivered_at"])
         .transform(normalize_to_utc, "ordered_at", "tz_label", zones)
         .transform(stamp_ingested, at)
         .select(*ORDER_COLUMNS)
@@ -90,10 +100,16 @@ def clean_customers(
     cluster_by: list[str] | None = None,
 ) -> DataFrame:
     """Drop exact duplicates, type the registration time, map the city spelling, stamp the load."""
-    lookup = lookup_table(raw.sparkSession, spellings)
+    return type_customers(dedup_exact(raw, cluster_by), at, spellings)
+
+
+def type_customers(
+    rows: DataFrame, at: datetime | None = None, spellings: Mapping[str, Iterable[str]] | None = None
+) -> DataFrame:
+    """Silver customer columns of every row given, repeated rows included (see ``type_orders``)."""
+    lookup = lookup_table(rows.sparkSession, spellings)
     return (
-        raw.transform(dedup_exact, cluster_by)
-        .transform(parse_wall_clocks, ["registered_at"])
+        rows.transform(parse_wall_clocks, ["registered_at"])
         .transform(canonicalize, lookup, "city")
         .transform(stamp_ingested, at)
         .select(*CUSTOMER_COLUMNS)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from bozor.functions import rules
 from bozor.session import path_exists
 from bozor.sources.jsonl import write_jsonl
+from bozor.sources.store import check_no_overlap
 
 TableReader = Callable[[str], DataFrame]
 
@@ -110,6 +111,7 @@ def land_by_manifest(
             observation, F.count(F.lit(1)).alias("lines")
         )
         destination = f"{bronze_root.rstrip('/')}/{folder}"
+        check_no_overlap(lines, destination)
         lines.write.mode("overwrite").text(destination)
         results.append(LandingResult(name, folder, int(observation.get["lines"])))
     return results

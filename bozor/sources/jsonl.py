@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bozor.sources.store import check_no_overlap
+
 CORRUPT_COLUMN = "_corrupt_record"
 
 _WRITE_OPTIONS = {
@@ -25,6 +27,8 @@ def write_jsonl(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write one JSON object per row. `overwrite` replaces the dataset, `append` adds to it."""
     if mode not in ("overwrite", "append", "error", "errorifexists", "ignore"):
         raise ValueError(f"unknown write mode {mode!r}")
+    if mode == "overwrite":
+        check_no_overlap(df, path)
     df.write.mode(mode).options(**_WRITE_OPTIONS).json(path)
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from bozor.functions import rules
 from bozor.functions.schemas import AD_REPORT
 from bozor.sources.payments import latest_landing
+from bozor.sources.store import check_no_overlap
 
 ROUTE_COLUMN = "route"
 
@@ -46,6 +47,7 @@ def land_by_prefix(files: DataFrame, bronze_root: str, routes: Mapping[str, str]
     """
     landed = routed_files(files, routes).select(ROUTE_COLUMN, "file_name", "landed_at", "body")
     path = f"{bronze_root.rstrip('/')}/drops"
+    check_no_overlap(landed, path)
     landed.write.mode("overwrite").partitionBy(ROUTE_COLUMN).parquet(path)
     return path
 
@@ -56,20 +58,31 @@ def read_landed_drops(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(ROUTE_COLUMN, "file_name", "landed_at", "body")
 
 
-_CSV_OPTIONS = {"header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"'}
+_CSV_OPTIONS = {
+    "header": "true",
+    "encoding": "UTF-8",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+# A value may hold line breaks, so one task reads a file whole; this keeps files small.
+_CSV_ROWS_PER_FILE = 1_000_000
 
 
 def land_csv(report: DataFrame, bronze_root: str, folder: str = "ads") -> str:
     """Write a text report as CSV with a header under ``<bronze_root>/<folder>``, replacing it.
 
-    Values are written as they are: empty text as a quoted empty field, commas
-    and quotes inside values quoted.
+    Values are written as they are, spaces and line breaks included: empty text
+    as a quoted empty field, commas and quotes inside values quoted.
     """
     path = f"{bronze_root.rstrip('/')}/{folder}"
-    report.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    check_no_overlap(report, path)
+    report.write.mode("overwrite").option("maxRecordsPerFile", _CSV_ROWS_PER_FILE).options(**_CSV_OPTIONS).csv(path)
     return path
 
 
 def read_csv_text(spark: SparkSession, path: str, schema: T.StructType = AD_REPORT) -> DataFrame:
     """Read a CSV report with its header, every column as text; empty text stays empty."""
-    return spark.read.options(**_CSV_OPTIONS).option("nullValue", None).schema(schema).csv(path)
+    return spark.read.options(**_CSV_OPTIONS).options(nullValue=None, multiLine=True).schema(schema).csv(path)

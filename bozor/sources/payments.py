@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bozor.functions import rules
-from bozor.functions.expressions import starts_with_array
 from bozor.functions.schemas import PAYMENT_DOCUMENT, PAYMENT_OBJECT
 
 OBJECT_COLUMNS = [field.name for field in PAYMENT_OBJECT.fields]
@@ -94,19 +93,26 @@ def latest_landing(files: DataFrame) -> DataFrame:
     return latest.select("file_name", "latest.*").select(*files.columns)
 
 
-def readable_document(body: Column, document: Column) -> Column:
-    """The body is a JSON array whose elements are all objects.
+def enclosed(body: Column | str) -> Column:
+    """The body read as the only element of an array, so that text before or after it shows."""
+    text = F.concat(F.lit("["), F.col(body) if isinstance(body, str) else body, F.lit("]"))
+    return F.from_json(text, T.ArrayType(PAYMENT_DOCUMENT))
 
-    A truncated, empty or otherwise unparsable body, or a lone object, is not.
+
+def sound_document(read: Column) -> Column:
+    """The payment array of an ``enclosed`` body, or null if the body isn't one JSON array of objects.
+
+    Blanks and line breaks around the array are fine. A truncated or empty
+    body, a lone object, a second array or other text after the first is not.
     """
-    every_object = F.coalesce(F.forall(document, lambda e: e.isNotNull()), F.lit(False))
-    return starts_with_array(body) & document.isNotNull() & every_object
+    sound = (F.size(read) == 1) & F.forall(read[0], lambda e: e.isNotNull())
+    return F.when(sound, read[0])
 
 
 def parse_documents(files: DataFrame) -> DataFrame:
-    """Add ``document`` (the parsed array) and ``readable``; each body is parsed once."""
-    parsed = files.withColumn("document", F.from_json("body", PAYMENT_DOCUMENT))
-    return parsed.withColumn("readable", readable_document(F.col("body"), F.col("document")))
+    """Add ``document`` (the parsed array, null if unsound) and ``readable``; each body is parsed once."""
+    parsed = files.withColumn("_read", enclosed("body")).withColumn("document", sound_document(F.col("_read")))
+    return parsed.withColumn("readable", F.col("document").isNotNull()).drop("_read")
 
 
 def file_entries(files: DataFrame, keep: list[str]) -> DataFrame:
@@ -117,11 +123,11 @@ def file_entries(files: DataFrame, keep: list[str]) -> DataFrame:
     generator; filters on ``readable`` apply to the generated rows, so they
     never re-parse the body.
     """
-    parsed = files.select(*keep, "body", F.from_json("body", PAYMENT_DOCUMENT).alias("document"))
-    readable = readable_document(F.col("body"), F.col("document"))
+    parsed = files.select(*keep, enclosed("body").alias("_read"))
+    document = sound_document(F.col("_read"))
     null_object = F.lit(None).cast(PAYMENT_OBJECT)
     entries = F.when(
-        readable, F.transform("document", lambda o: F.struct(F.lit(True).alias("readable"), o.alias("o")))
+        document.isNotNull(), F.transform(document, lambda o: F.struct(F.lit(True).alias("readable"), o.alias("o")))
     ).otherwise(F.array(F.struct(F.lit(False).alias("readable"), null_object.alias("o"))))
     exploded = parsed.select(*keep, F.explode(entries).alias("e"))
     return exploded.select(*keep, "e.readable", *[F.col(f"e.o.{c}").alias(c) for c in OBJECT_COLUMNS])
@@ -168,8 +174,10 @@ def payment_documents(files: DataFrame, provider: str) -> DataFrame:
     """
     pattern = provider.replace("\\", "\\\\").replace("_", "\\_").replace("%", "\\%") + "\\_%.json"
     chosen = latest_landing(files.filter(F.col("file_name").like(pattern)))
-    document = F.from_json("body", PAYMENT_DOCUMENT)
+    alone = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), PAYMENT_DOCUMENT)
+    one_object = F.when((F.size(alone) == 1) & alone[0].isNotNull(), alone)
+    read = chosen.select("file_name", F.coalesce(sound_document(enclosed("body")), one_object).alias("document"))
     null_object = F.lit(None).cast(PAYMENT_OBJECT)
-    elements = F.when(document.isNull(), F.array(null_object)).otherwise(document)
-    rows = chosen.select("file_name", document.isNull().alias("corrupt"), F.explode(elements).alias("o"))
+    elements = F.coalesce("document", F.array(null_object))
+    rows = read.select("file_name", F.col("document").isNull().alias("corrupt"), F.explode(elements).alias("o"))
     return rows.select("file_name", *[F.col(f"o.{c}").alias(c) for c in OBJECT_COLUMNS], "corrupt")

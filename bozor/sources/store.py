@@ -20,22 +20,35 @@ def _same_form(uri: str) -> str:
 
 
 def input_roots(df: DataFrame) -> list[str]:
-    """Files the DataFrame reads (from Spark's cached listing of each scanned relation)."""
-    return list(df.inputFiles())
+    """The folders and files that the DataFrame was told to read, spelled as paths, not as encoded URIs.
+
+    Their number depends on the query, not on how many files the tables have.
+    """
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    roots = []
+    for i in range(leaves.size()):
+        leaf = leaves.apply(i)
+        if leaf.getClass().getSimpleName() == "LogicalRelation":
+            relation = leaf.relation()
+            if relation.getClass().getSimpleName() == "HadoopFsRelation":
+                paths = relation.location().rootPaths()
+                roots += [paths.apply(k).toString() for k in range(paths.size())]
+    return roots
 
 
 def check_no_overlap(df: DataFrame, path: str) -> None:
     """Refuse a destination that contains, or lies inside, a path the DataFrame reads.
 
     Overwriting a table that the same plan reads would delete the input before
-    it is read; the check runs before anything is deleted. The destination is
-    qualified once; Spark's listing of the input files is already qualified.
+    it is read; the check runs before anything is deleted. Both sides are
+    qualified, so any spelling of a location is recognised.
     """
-    destination = _same_form(qualified_path(df.sparkSession, path))
+    spark = df.sparkSession
+    destination = _same_form(qualified_path(spark, path))
     for source in input_roots(df):
-        src = _same_form(source)
+        src = _same_form(qualified_path(spark, source))
         if src.startswith(destination) or destination.startswith(src):
-            raise ValueError(f"refusing to write {path}: the query reads {source} from inside it")
+            raise ValueError(f"refusing to write {path}: the query reads {source}")
 
 
 def write_table(

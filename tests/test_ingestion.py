@@ -12,7 +12,8 @@ from bozor.plans import ingestion_jobs
 from bozor.session import fresh_folder, local_path
 from bozor.sources.extracts import extract_tables, land_by_manifest, select_tables
 from bozor.sources.jsonl import scan_jsonl, write_jsonl
-from bozor.sources.landing import land_by_prefix, read_landed_drops
+from bozor.sources.landing import land_by_prefix, land_csv, read_csv_text, read_landed_drops
+from bozor.sources.store import read_table, write_table
 from bozor.sources.tables import read_raw
 
 
@@ -99,12 +100,30 @@ def test_prefix_landing_without_matches_is_empty(spark):
 
 
 def test_csv_landing_round_trip(spark, odd_dir):
-    # Values made up for the test: commas, quotes and empty text must survive.
+    # Values made up for the test: commas, quotes, spaces, line breaks and empty text must survive.
     extra = spark.createDataFrame(
-        [("2024-01-01", 'camp, "quoted"', "", "mobile", "1", "0", "1,000.00", "0.0", "UZS")], AD_REPORT
+        [("2024-01-01", 'camp, "quoted"', "", "mobile", "1", "0", "1,000.00", "0.0", "UZS"),
+         ("2024-01-02", "  spaces  ", "two\nlines", "mobile", "1", "0", " 5", "0.0", "UZS ")], AD_REPORT
     )
     report = read_raw(spark, odd_dir, "ad_stats").unionByName(extra)
-    from bozor.sources.landing import land_csv, read_csv_text
-
     landed = read_csv_text(spark, land_csv(report, fresh_folder(spark, "bronze")))
     assert same_rows(landed, report)
+
+
+@pytest.mark.parametrize("folder", ["plain", "with space", "50%25 off", "буюртмалар"])
+def test_no_writer_overwrites_what_it_reads(spark, small_dir, folder):
+    base = f"{fresh_folder(spark, 'guard')}/{folder}"
+    orders = read_raw(spark, small_dir, "raw_orders")
+    write_table(orders, f"{base}/table")
+    write_jsonl(orders, f"{base}/lines")
+    report = land_csv(read_raw(spark, small_dir, "ad_stats"), base)
+    stored = {
+        "table": (read_table(spark, f"{base}/table"), write_table),
+        "lines": (scan_jsonl(spark, f"{base}/lines", RAW_ORDERS), write_jsonl),
+        "ads": (read_csv_text(spark, report), lambda df, _: land_csv(df, base)),
+    }
+    for name, (df, write) in stored.items():
+        rows = df.count()
+        with pytest.raises(ValueError):
+            write(df.limit(1), f"{base}/{name}")
+        assert df.count() == rows > 0

@@ -9,6 +9,7 @@ from bozor.functions.schemas import PAYMENT_FILES
 from bozor.plans import cleaning_jobs
 from bozor.plans.silver import clean_payments
 from bozor.sources.payments import payment_documents, provider_payments, quarantined_landings
+from bozor.streaming.payment_drops import incremental_rows
 
 PAYME_BODY = """[
   {"payment_id": "aa01", "order_id": 7, "amount": 12345, "currency": "UZS", "status": "paid",
@@ -131,3 +132,27 @@ def test_status_history_lists_each_status_once_in_first_landing_order(spark):
     assert got["hot"].deliveries == 300 and got["hot"].latest_status == "paid" and got["hot"].settled is True
     # Same landing and file: statuses tie and go in name order; the latest is the larger status.
     assert got["p2"].status_history == ["paid", "pending"] and got["p2"].latest_status == "pending"
+
+
+def bodies(spark):
+    # Bodies made up for the test: an array after blanks is sound, anything beside the array isn't.
+    sound = {"lf": "\n" + CLICK_BODY, "tab": "\t" + CLICK_BODY + "\r\n"}
+    unsound = {"text": CLICK_BODY + " end", "two": CLICK_BODY + CLICK_BODY, "comma": CLICK_BODY + "," + CLICK_BODY, "blank": " "}
+    rows = [
+        (i, f"click_20240101_{name}.json", datetime(2024, 1, 1, 13), body)
+        for i, (name, body) in enumerate((sound | unsound).items())
+    ]
+    name = lambda key: f"click_20240101_{key}.json"
+    return spark.createDataFrame(rows, PAYMENT_FILES), sorted(map(name, sound)), sorted(map(name, unsound))
+
+
+def test_blanks_around_an_array_are_fine_and_other_text_is_not(spark):
+    files, sound, unsound = bodies(spark)
+    assert sorted(r.file_name for r in provider_payments(files).collect()) == sound
+    assert sorted(r.file_name for r in quarantined_landings(files).collect()) == unsound
+    documents = payment_documents(files, "click").collect()
+    assert sorted(r.file_name for r in documents if r.corrupt) == unsound
+    assert sorted(r.file_name for r in documents if not r.corrupt) == sound
+    rows = incremental_rows(files).collect()
+    assert sorted(r.file_name for r in rows if r.kind == "quarantine") == unsound
+    assert sum(r.kind == "payment" for r in rows) == len(sound)

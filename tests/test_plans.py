@@ -29,7 +29,7 @@ def test_no_job_evaluates_python_per_row(spark, small_dir):
         (sales_reports.customer_order_summary, 2),
     ],
 )
-def test_order_reports_share_one_shuffle_for_dedup_and_rollup(spark, small_dir, report, shuffles):
+def test_order_reports_shuffle_once_per_key(spark, small_dir, report, shuffles):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         plan = _plan(report(spark, small_dir))
@@ -48,3 +48,25 @@ def test_order_totals_meet_order_lines_co_partitioned(spark, small_dir):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "SortMergeJoin" in plan
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+@pytest.mark.parametrize(
+    "report, unused",
+    [
+        (sales_reports.daily_order_value_utc, "payment_method"),
+        (sales_reports.order_fulfillment_times, "total_uzs"),
+        (sales_reports.monthly_fulfillment_summary, "customer_id"),
+        (sales_reports.revenue_by_city_month, "payment_method"),
+    ],
+)
+def test_order_rollups_aggregate_before_their_first_shuffle(spark, small_dir, report, unused):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(report(spark, small_dir))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert unused not in plan
+    lines = plan.splitlines()
+    for at, line in enumerate(lines):
+        if "Exchange hashpartitioning(order_id" in line:
+            assert "partial_" in lines[at + 1]

@@ -146,14 +146,15 @@ def _links_across(percent: int):
 def near_duplicate_groups(
     docs: DataFrame, width: int = 5, percent: int = 80, lower: bool = True, scratch: Scratch | None = None
 ) -> DataFrame:
-    """(doc_id, n_shingles, component_id, kept, text_key) for every row of ``docs``.
+    """(doc_id, n_shingles, component_id, kept, group, text_key) for every row of ``docs``.
 
     Documents are linked when their sets of ``width``-word shingles have a
     Jaccard similarity of at least ``percent`` hundredths; ``component_id`` is
     the smallest doc_id that links lead to. Texts without words (null, empty or
     blank) have an empty set and are linked with nothing. Rows that repeat a
     doc_id each get a row. Other columns of ``docs`` are not read. A null
-    doc_id counts as larger than any other. ``text_key`` is ``xxhash64(text)``.
+    doc_id counts as larger than any other. ``group`` numbers the groups, apart
+    from doc_id, and is null for empty sets. ``text_key`` is ``xxhash64(text)``.
     """
     scratch = scratch or Scratch(docs.sparkSession, "near-duplicates")
     no_id = F.lit(2**63 - 1)
@@ -254,7 +255,7 @@ def near_duplicate_groups(
     joined = nodes.select("node", "set_a", "set_b", "first_id").join(stars, "node", "left")
     joined = joined.withColumn("component", F.coalesce("component", "node"))
     smallest = joined.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = joined.join(smallest, "component").select("set_a", "set_b", "component_id")
+    named = joined.join(smallest, "component").select("set_a", "set_b", "component_id", F.col("component").alias("group"))
     return (
         sketched.drop("bands")
         .join(named, ["set_a", "set_b"], "left")
@@ -264,6 +265,7 @@ def near_duplicate_groups(
             "n_shingles",
             F.nullif("component_id", no_id).alias("component_id"),
             (F.col("doc_id") == F.col("component_id")).alias("kept"),
+            "group",
             "text_key",
         )
     )
@@ -277,8 +279,8 @@ def one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80, scratc
     groups = near_duplicate_groups(docs, width, percent, scratch=scratch)
     first = (
         groups.where("n_shingles > 0")
-        .groupBy("component_id")
-        .agg(F.min(F.struct("doc_id", "text_key")).alias("row"))
+        .groupBy("group")
+        .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("row"))
         .select("row.doc_id", "row.text_key")
     )
     blank = groups.where("n_shingles = 0").select("doc_id", "text_key")
@@ -290,4 +292,4 @@ def one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80, scratc
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of near-duplicate documents: three-word shingles, similarity of 85 hundredths or more."""
     docs = spark.read.parquet(table_path(root, "documents"))
-    return near_duplicate_groups(docs, width=3, percent=85).drop("text_key")
+    return near_duplicate_groups(docs, width=3, percent=85).drop("group", "text_key")

@@ -152,6 +152,13 @@ def match_spans(text: Column, rule: Rule) -> Column:
     return F.when(F.regexp_like(text, pattern), held_once(parts, placed)).otherwise(none)
 
 
+def _ranked(rank: int):
+    """Put a rule's place in the list behind ``start``, so that spans sort by start, then rule."""
+    return lambda s: F.struct(
+        s["start"].alias("start"), F.lit(rank).alias("rank"), s["end"].alias("end"), s["kind"].alias("kind")
+    )
+
+
 def find_secrets(docs: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
     """(doc_id, spans) for every row of ``docs`` (doc_id, text): matches of all rules by start, then rule order.
 
@@ -169,8 +176,7 @@ def find_secrets(docs: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
         spans = match_spans(F.col("text"), rule)
         if trigram_query(rule.pattern):
             spans = F.when(F.array_contains("rules", rule.kind), spans).otherwise(none)
-        ranked = lambda s, rank=rank: F.struct(s["start"].alias("start"), F.lit(rank).alias("rank"), s["end"].alias("end"), s["kind"].alias("kind"))
-        found.append(F.transform(spans, ranked))
+        found.append(F.transform(spans, _ranked(rank)))
     return joined.select("doc_id", F.sort_array(F.concat(*found)).alias("spans"))
 
 

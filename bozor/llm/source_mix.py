@@ -149,7 +149,8 @@ def taken_pieces(placed: DataFrame, targets: DataFrame) -> DataFrame:
     )
     start = F.greatest(F.col("block") * BLOCK_WORDS - F.col("first_word"), F.lit(0))
     end = F.least((F.col("block") + 1) * BLOCK_WORDS - F.col("first_word"), F.col("size"))
-    return pieces.join(block_plan(targets), ["source_key", "block"]).select(
+    # The plan grows with the corpus, which Spark can't see from the few sources it is made from: never broadcast it.
+    return pieces.join(block_plan(targets).hint("merge"), ["source_key", "block"]).select(
         "source_key", "first_word", "pass", "shard", start.alias("start"), (end - start).alias("words")
     )
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-CHUNK_ROWS = 20_000
+CHUNK_ROWS = 2_000
 
 
 def running_total(

@@ -88,12 +88,22 @@ AD_REPORT = _schema(
     ("currency", T.StringType()),
 )
 
+PAYMENT_REFUNDS = _schema(
+    ("refund_id", T.LongType()),
+    ("payment_id", T.StringType()),
+    ("source", T.StringType()),
+    ("amount", MONEY),
+    ("status", T.StringType()),
+    ("refunded_at", T.StringType()),
+)
+
 RAW_TABLES: dict[str, T.StructType] = {
     "raw_customers": RAW_CUSTOMERS,
     "raw_products": RAW_PRODUCTS,
     "raw_orders": RAW_ORDERS,
     "raw_order_items": RAW_ORDER_ITEMS,
     "payment_files": PAYMENT_FILES,
+    "payment_refunds": PAYMENT_REFUNDS,
     "ad_stats": AD_REPORT,
 }
 

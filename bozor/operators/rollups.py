@@ -76,3 +76,14 @@ def product_sales(order_lines: DataFrame) -> DataFrame:
         F.sum("quantity").alias("units"),
         F.sum("line_total_uzs").alias("revenue_uzs"),
     )
+
+
+def paid_once(payments: DataFrame) -> DataFrame:
+    """Silver payments with status `paid`, each payment_id once per order with its largest amount."""
+    paid = payments.filter((F.col("status") == "paid") & F.col("order_id").isNotNull())
+    return paid.groupBy("order_id", "payment_id").agg(F.max("amount_uzs").alias("amount_uzs"))
+
+
+def paid_per_order(payments: DataFrame) -> DataFrame:
+    """Per order_id with a paid payment: the sum of its paid payments, ``paid_uzs``."""
+    return paid_once(payments).groupBy("order_id").agg(money_sum("amount_uzs").alias("paid_uzs"))

@@ -16,7 +16,7 @@ from bozor.functions.expressions import (
     epoch_micros_of_wall_clock,
     wall_clock,
 )
-from bozor.operators.rollups import SUM_MONEY, money_sum, ratio
+from bozor.operators.rollups import SUM_MONEY, money_sum, paid_per_order, ratio
 from bozor.plans.silver import clean_payments
 from bozor.session import fresh_folder
 from bozor.operators.cleaning import scale_minor_units
@@ -88,15 +88,10 @@ def payment_health_mart(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, path)
 
 
-def payment_order_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    """Per order with a paid payment: paid amount against the order total, and the outcome."""
-    paid = _silver_payments(spark, root).filter((F.col("status") == "paid") & F.col("order_id").isNotNull())
-    once = paid.groupBy("order_id", "payment_id").agg(F.max("amount_uzs").alias("amount_uzs"))
-    per_order = once.groupBy("order_id").agg(money_sum("amount_uzs").alias("paid_uzs"))
-    totals = read_raw(spark, root, "raw_orders").groupBy("order_id").agg(
-        F.max("total_uzs").alias("order_total_uzs"), F.lit(True).alias("_exists")
-    )
-    joined = per_order.join(totals, "order_id", "left")
+def reconcile_orders(payments: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per order with a paid payment: paid amount against the order's largest total, and the outcome."""
+    totals = orders.groupBy("order_id").agg(F.max("total_uzs").alias("order_total_uzs"), F.lit(True).alias("_exists"))
+    joined = paid_per_order(payments).join(totals, "order_id", "left")
     difference = (F.col("paid_uzs") - F.col("order_total_uzs")).cast(SUM_MONEY)
     outcome = (
         F.when(F.col("_exists").isNull(), "orphan")
@@ -111,6 +106,11 @@ def payment_order_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def payment_order_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per order with a paid payment: paid amount against the order total, and the outcome."""
+    return reconcile_orders(_silver_payments(spark, root), read_raw(spark, root, "raw_orders"))
+
+
 def duplicate_payment_deliveries(spark: SparkSession, root: str) -> DataFrame:
     """payment_ids delivered in more than one payment row, with files and distinct versions."""
     objects = provider_payments(read_raw(spark, root, "payment_files"))

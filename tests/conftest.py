@@ -19,7 +19,9 @@ import pytest
 from bozor.session import build_session
 
 DATA_DIR = Path(os.environ["TEST_DATA_DIR"])
-TABLES = ["raw_customers", "raw_products", "raw_orders", "raw_order_items", "payment_files", "ad_stats"]
+TABLES = [
+    "raw_customers", "raw_products", "raw_orders", "raw_order_items", "payment_files", "payment_refunds", "ad_stats",
+]
 
 
 @pytest.fixture(scope="session")

@@ -127,3 +127,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     scheme-less path on the cluster's default file system, resolve as Spark resolves them."""
     hadoop_path, fs = _hadoop_path(spark, path)
     return bool(fs.exists(hadoop_path))
+
+
+def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Names of the folders that match `pattern` and hold a completely written table."""
+    hadoop_path, fs = _hadoop_path(spark, f"{pattern}/_SUCCESS")
+    return [found.getPath().getParent().getName() for found in fs.globStatus(hadoop_path) or []]

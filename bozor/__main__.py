@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bozor.plans import (
     buyer_accounts,
     cleaning_jobs,
+    daily_refresh,
     ingestion_jobs,
     order_reports,
     payment_reports,
@@ -36,8 +37,8 @@ Job = Callable[[SparkSession, str], DataFrame]
 def jobs() -> dict[str, Job]:
     """Every job that takes (spark, folder of raw tables), by name."""
     found: dict[str, Job] = {}
-    for module in (buyer_accounts, cleaning_jobs, ingestion_jobs, order_reports, payment_reports, price_model,
-                   quality_reports, review_reports, sales_reports):
+    for module in (buyer_accounts, cleaning_jobs, daily_refresh, ingestion_jobs, order_reports, payment_reports,
+                   price_model, quality_reports, review_reports, sales_reports):
         for name in dir(module):
             value = getattr(module, name)
             if name.startswith("_") or not callable(value) or getattr(value, "__module__", None) != module.__name__:

@@ -8,6 +8,7 @@ write tables write under a fresh folder of the lake root (see
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
@@ -223,9 +224,12 @@ def build_silver(
     at: datetime | None = None,
     format: str = "parquet",
     parallel: bool = True,
+    landed: Mapping[str, DataFrame] | None = None,
 ) -> dict[str, silver.JobReport]:
     """Write the chosen silver tables under `base`, all stamped with the same `at`.
 
+    `landed` gives the inputs by silver table name; without it, the raw tables under `root` are read.
+
     The tables do not depend on each other, so their jobs are submitted
     together from a thread pool and Spark runs them side by side; a small
     table's job no longer leaves the cluster idle while it finishes.
@@ -236,7 +240,8 @@ def build_silver(
     def build(table: str) -> silver.JobReport:
         read_input, writer = _SILVER_WRITERS[table]
         beside = {"quarantine_path": f"{base}/payments-quarantine"} if table == "payments" else {}
-        return writer(read_input(spark, root), f"{base}/{table}", at, format, **beside)
+        source = landed[table] if landed else read_input(spark, root)
+        return writer(source, f"{base}/{table}", at, format, **beside)
 
     if not parallel or len(chosen) == 1:
         return {table: build(table) for table in chosen}

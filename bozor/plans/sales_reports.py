@@ -1,8 +1,9 @@
 """Sales, customer, fulfilment and advertising reports over the cleaned tables.
 
-Functions take ``(spark, root)`` with `root` the folder of raw tables. They
-clean the inputs exactly as the silver jobs do (in the same plan, without
-writing) and aggregate with built-in expressions only.
+Jobs take ``(spark, root)`` with `root` the folder of raw tables. They clean
+the inputs exactly as the silver jobs do (in the same plan, without writing).
+Reports that are also built from stored silver have a function of the cleaned
+tables beside the job.
 """
 
 from __future__ import annotations
@@ -40,9 +41,9 @@ def _month(ts: F.Column | str) -> F.Column:
 # ---------------------------------------------------------------------------
 
 
-def daily_order_value_utc(spark: SparkSession, root: str) -> DataFrame:
+def daily_order_value(orders: DataFrame) -> DataFrame:
     """Per UTC order date: orders, gross value and cancelled orders, each order counted once."""
-    facts = order_facts(_order_rows(spark, root)).filter(F.col("ordered_at_utc").isNotNull())
+    facts = order_facts(orders).filter(F.col("ordered_at_utc").isNotNull())
     return facts.groupBy(F.to_date("ordered_at_utc").alias("order_date_utc")).agg(
         F.count(F.lit(1)).alias("orders"),
         money_sum("total_uzs").alias("gross_uzs"),
@@ -50,24 +51,34 @@ def daily_order_value_utc(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def revenue_by_city_month(spark: SparkSession, root: str) -> DataFrame:
+def daily_order_value_utc(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, gross value and cancelled orders per UTC order date."""
+    return daily_order_value(_order_rows(spark, root))
+
+
+def city_month_revenue(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Orders and gross value per canonical customer city and UTC month.
 
     Orders are rolled up to (customer, month) before the join with customer
     cities, so a customer holding a large share of orders reaches the join as
     one row per month.
     """
-    facts = order_facts(_order_rows(spark, root)).filter(F.col("ordered_at_utc").isNotNull())
+    facts = order_facts(orders).filter(F.col("ordered_at_utc").isNotNull())
     per_customer = facts.groupBy("customer_id", _month("ordered_at_utc").alias("month")).agg(
         F.count(F.lit(1)).alias("orders"), F.sum("total_uzs").alias("gross_uzs")
     )
-    cities = customer_cities(type_customers(read_raw(spark, root, "raw_customers")))
+    cities = customer_cities(customers)
     joined = per_customer.join(cities, "customer_id", "left")
     return joined.groupBy("city", "month").agg(
         F.sum("orders").cast(T.LongType()).alias("orders"), money_sum("gross_uzs").alias("gross_uzs")
     )
 
 
+def revenue_by_city_month(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and gross value per canonical customer city and UTC month."""
+    return city_month_revenue(_order_rows(spark, root), type_customers(read_raw(spark, root, "raw_customers")))
+
+
 def order_fulfillment_times(spark: SparkSession, root: str) -> DataFrame:
     """Hours to ship and to deliver for every shipped order, on the order's own clock."""
     facts = order_clock_facts(_order_rows(spark, root)).filter(F.col("shipped_at").isNotNull())
@@ -111,13 +122,13 @@ def order_total_vs_items(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def customer_order_summary(spark: SparkSession, root: str) -> DataFrame:
+def customer_summaries(orders: DataFrame) -> DataFrame:
     """Per customer: orders, first and last UTC order time and gross value.
 
     An order with rows under several customers counts for each of them; the
     per-order rollup carries its distinct customers, so no join is needed.
     """
-    facts = order_facts(_order_rows(spark, root), with_customers=True)
+    facts = order_facts(orders, with_customers=True)
     pairs = facts.select(F.explode("customers").alias("customer_id"), "order_id", "total_uzs", "ordered_at_utc")
     return pairs.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("orders"),
@@ -127,9 +138,14 @@ def customer_order_summary(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def monthly_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+def customer_order_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer: orders, first and last UTC order time and gross value."""
+    return customer_summaries(_order_rows(spark, root))
+
+
+def cohort_retention(orders: DataFrame) -> DataFrame:
     """Share of each first-order month cohort that orders again in each later month."""
-    orders = _order_rows(spark, root).filter(
+    orders = orders.filter(
         F.col("customer_id").isNotNull() & F.col("ordered_at_utc").isNotNull()
     )
     # A customer's set of active months is bounded by the calendar span, and
@@ -151,6 +167,11 @@ def monthly_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def monthly_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each first-order month cohort that orders again in each later month."""
+    return cohort_retention(_order_rows(spark, root))
+
+
 # ---------------------------------------------------------------------------
 # Customers and products
 # ---------------------------------------------------------------------------
@@ -190,15 +211,14 @@ def top_products_by_revenue(spark: SparkSession, root: str, n: int = 20) -> Data
     )
 
 
-def category_sales(spark: SparkSession, root: str) -> DataFrame:
+def sales_by_category(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Lines, units and revenue per product category label.
 
     Lines are summed per product first; only then are they matched with the
     product's labels, so the join sees one row per product whatever its sales.
     """
-    lines = dedup_exact(read_raw(spark, root, "raw_order_items"))
     sales = product_sales(lines)
-    labels = read_raw(spark, root, "raw_products").select("product_id", "category").distinct()
+    labels = products.select("product_id", "category").distinct()
     joined = sales.join(labels, "product_id", "left")
     return joined.groupBy("category").agg(
         F.sum("lines").cast(T.LongType()).alias("lines"),
@@ -207,6 +227,11 @@ def category_sales(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def category_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Lines, units and revenue per product category label."""
+    return sales_by_category(dedup_exact(read_raw(spark, root, "raw_order_items")), read_raw(spark, root, "raw_products"))
+
+
 # ---------------------------------------------------------------------------
 # Advertising
 # ---------------------------------------------------------------------------
@@ -242,10 +267,10 @@ def ad_campaign_performance(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def ads_vs_orders_daily(spark: SparkSession, root: str) -> DataFrame:
+def spend_and_orders(ads: DataFrame, order_rows: DataFrame) -> DataFrame:
     """Daily ad spend next to orders and gross value per Tashkent calendar day, with ROAS."""
-    spend = daily_ad_spend(_silver_ads(spark, root)).select(F.col("report_day").alias("day"), "cost_uzs")
-    facts = order_facts(_order_rows(spark, root)).filter(F.col("ordered_at_utc").isNotNull())
+    spend = daily_ad_spend(ads).select(F.col("report_day").alias("day"), "cost_uzs")
+    facts = order_facts(order_rows).filter(F.col("ordered_at_utc").isNotNull())
     local_day = F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(rules.HOME_ZONE), F.col("ordered_at_utc")))
     orders = facts.groupBy(local_day.alias("day")).agg(
         F.count(F.lit(1)).alias("orders"), money_sum("total_uzs").alias("gross_uzs")
@@ -259,3 +284,8 @@ def ads_vs_orders_daily(spark: SparkSession, root: str) -> DataFrame:
         ratio(F.coalesce("gross_uzs", F.lit(0).cast(SUM_MONEY)), "cost_uzs").alias("roas"),
     )
 
+
+
+def ads_vs_orders_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily ad spend next to orders and gross value per Tashkent calendar day, with ROAS."""
+    return spend_and_orders(_silver_ads(spark, root), _order_rows(spark, root))

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -114,15 +116,18 @@ def run_checks(models: dict[str, DataFrame], checks: Sequence[Check]) -> DataFra
 
 
 def inflation(df: DataFrame, name: str, key: Sequence[str]) -> DataFrame:
-    """One row: rows, distinct rows (nulls equal), distinct non-null keys and rows per distinct row."""
-    whole_row = F.struct(*df.columns)
-    key_present = F.lit(True)
-    for column in key:
-        key_present = key_present & F.col(column).isNotNull()
-    counts = df.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(whole_row).alias("distinct_rows"),
-        F.count_distinct(F.when(key_present, F.struct(*key))).alias("distinct_keys"),
+    """One row: rows, distinct rows (nulls equal), distinct non-null keys and rows per distinct row.
+
+    Copies are counted before anything is shuffled; rows and keys are then
+    counted on the distinct rows alone.
+    """
+    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    per_key = per_row.groupBy(*key).agg(F.sum("_copies").alias("_copies"), F.count(F.lit(1)).alias("_versions"))
+    total = lambda column: F.coalesce(F.sum(column), F.lit(0))
+    counts = per_key.agg(
+        total("_copies").alias("rows"),
+        total("_versions").alias("distinct_rows"),
+        F.count_if(reduce(and_, [F.col(column).isNotNull() for column in key])).alias("distinct_keys"),
     )
     return counts.select(
         F.lit(name).alias("table_name"),

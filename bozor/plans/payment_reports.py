@@ -40,14 +40,6 @@ def _order_ids(spark: SparkSession, root: str) -> DataFrame:
     return read_raw(spark, root, "raw_orders").select("order_id").distinct()
 
 
-def with_order_match(payments: DataFrame, order_ids: DataFrame) -> DataFrame:
-    """Add ``is_orphan``: the payment's non-null order_id matches no order."""
-    known = order_ids.select("order_id", F.lit(True).alias("_known"))
-    joined = payments.join(known, "order_id", "left")
-    orphan = F.col("order_id").isNotNull() & F.col("_known").isNull()
-    return joined.withColumn("is_orphan", orphan).drop("_known")
-
-
 def scan_payment_documents(spark: SparkSession, root: str, provider: str = "payme") -> DataFrame:
     """One provider's whole-file JSON documents, one row per payment object, corrupt bodies marked."""
     return payment_documents(read_raw(spark, root, "payment_files"), provider)
@@ -67,13 +59,23 @@ def pending_payments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def payment_health(payments: DataFrame, order_ids: DataFrame) -> DataFrame:
-    """Per source: payments, UZS total, pending and orphan counts and rates."""
-    flagged = with_order_match(payments, order_ids)
-    per_source = flagged.groupBy("source").agg(
+    """Per source: payments, UZS total, pending and orphan counts and rates.
+
+    Payments are summed per source and order before they meet the orders, so
+    payments without an order_id reach the join as one row per source.
+    """
+    per_order = payments.groupBy("source", "order_id").agg(
         F.count(F.lit(1)).alias("payments"),
-        money_sum("amount_uzs").alias("total_uzs"),
-        F.count_if(F.coalesce(F.col("status") == "pending", F.lit(False))).alias("pending"),
-        F.count_if("is_orphan").alias("orphans"),
+        F.sum("amount_uzs").alias("total_uzs"),
+        F.count_if(F.col("status") == "pending").alias("pending"),
+    )
+    known = order_ids.select("order_id", F.lit(True).alias("known"))
+    orphans = F.when(F.col("order_id").isNotNull() & F.col("known").isNull(), F.col("payments")).otherwise(F.lit(0))
+    per_source = per_order.join(known, "order_id", "left").groupBy("source").agg(
+        F.sum("payments").alias("payments"),
+        money_sum("total_uzs").alias("total_uzs"),
+        F.sum("pending").alias("pending"),
+        F.sum(orphans).alias("orphans"),
     )
     return per_source.withColumns(
         {"pending_rate": ratio("pending", "payments"), "orphan_rate": ratio("orphans", "payments")}

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from bozor.__main__ import jobs
-from bozor.plans import sales_reports
+from bozor.plans import payment_reports, quality_reports, sales_reports
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -70,3 +70,15 @@ def test_order_rollups_aggregate_before_their_first_shuffle(spark, small_dir, re
     for at, line in enumerate(lines):
         if "Exchange hashpartitioning(order_id" in line:
             assert "partial_" in lines[at + 1]
+
+
+def test_inflation_counts_copies_without_repeating_rows(spark, small_dir):
+    assert "Expand" not in _plan(quality_reports.bronze_inflation_report(spark, small_dir))
+
+
+def test_payments_are_summed_before_they_meet_orders(spark):
+    payments = spark.createDataFrame([], "source string, order_id bigint, amount_uzs decimal(18,2), status string")
+    orders = spark.range(10).withColumnRenamed("id", "order_id")
+    plan = payment_reports.payment_health(payments, orders)._jdf.queryExecution().analyzed().toString()
+    below_join = plan[plan.index("Join LeftOuter"):]
+    assert "Aggregate [source#" in below_join

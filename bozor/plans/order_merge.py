@@ -12,7 +12,7 @@ Inside a touched block, every row of a re-extracted order_id is replaced by
 the extract's (deduplicated) rows; other orders stay as they are. The merged
 blocks are computed from the table being rewritten, so they are checkpointed
 (Spark's reliable checkpoint in the cluster's checkpoint folder) before the
-overwrite.
+overwrite. The extract is cleaned once and checkpointed too.
 """
 
 from __future__ import annotations
@@ -49,7 +49,9 @@ def merge_orders(
     block_size: int = DEFAULT_BLOCK_SIZE,
 ) -> list:
     """Upsert `raw_extract` into the block-partitioned silver orders at `path`; returns the rewritten blocks."""
-    incoming = with_order_block(clean_orders(raw_extract, at), block_size).select(*ORDER_COLUMNS, BLOCK)
+    checkpoint_root(spark)
+    incoming = with_order_block(clean_orders(raw_extract, at), block_size).select(*ORDER_COLUMNS, BLOCK).checkpoint()
+    # No more than the table's partitions, which Spark lists on the driver in any case.
     blocks = [row[BLOCK] for row in incoming.select(BLOCK).distinct().collect()]
     if not path_exists(spark, path):
         write_table(incoming, path, partition_by=[BLOCK])
@@ -59,7 +61,6 @@ def merge_orders(
         in_blocks = in_blocks | F.col(BLOCK).isNull()
     existing = read_table(spark, path).filter(in_blocks)
     kept = existing.join(incoming.select("order_id").distinct(), "order_id", "left_anti")
-    checkpoint_root(spark)
     merged = kept.select(*ORDER_COLUMNS, BLOCK).unionByName(incoming).checkpoint()
     write_table(merged, path, partition_by=[BLOCK], options={"partitionOverwriteMode": "dynamic"})
     return blocks

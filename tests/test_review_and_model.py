@@ -101,3 +101,14 @@ def test_upsert_equals_rebuild(spark):
     expected = clean_orders(spark.createDataFrame(new + [old[2]], RAW_ORDERS), AT)
     merged = read_orders(spark, path)
     assert merged.exceptAll(expected).count() == 0 and expected.exceptAll(merged).count() == 0
+
+
+def test_upsert_leaves_the_files_of_other_blocks_alone(spark, tmp_path):
+    order = lambda i, status: (i, 10, status, "cash", "2024-01-05 10:00:00", "UTC", None, None, Decimal("5.00"))
+    path = str(tmp_path / "orders")
+    write_partitioned_orders(spark.createDataFrame([order(i, "pending") for i in range(9)], RAW_ORDERS), path, AT, 3)
+    files = lambda block: {(f.name, f.stat().st_mtime_ns) for f in (tmp_path / "orders" / f"order_block={block}").iterdir()}
+    before = {block: files(block) for block in range(3)}
+    assert merge_orders(spark, path, spark.createDataFrame([order(4, "shipped")], RAW_ORDERS), AT, 3) == [1]
+    assert files(0) == before[0] and files(2) == before[2] and files(1) != before[1]
+    assert {r.order_id for r in read_orders(spark, path).filter("status = 'shipped'").collect()} == {4}

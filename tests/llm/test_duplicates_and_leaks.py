@@ -110,3 +110,16 @@ def test_planted_items_are_found_and_others_are_not(spark, odd_texts, no_docs):
     assert {r.doc_id: r.first_word for r in leaks} == {100: 50, 101: 0, 102: 10}
     assert find_benchmark_passages(no_docs, benchmark).count() == 0
     assert find_benchmark_passages(docs, benchmark.limit(0)).count() == 0
+
+
+def test_cut_passages_and_items_with_a_shared_opening_are_found(spark):
+    """Even items are cut to 80 % of their shingles; odd ones share an opening that the document leaves out."""
+    own = {i: prose(100 + i, 24 + i % 30) for i in range(120)}
+    items = {i: [*prose(60, 20), *words] if i % 2 else words for i, words in own.items()}
+    held = {i: words if i % 2 else words[: 4 + -(-(len(words) - 4) * 8 // 10)] for i, words in own.items()}
+    texts = [(i, " ".join([*prose(300 + i, 60), *words, *prose(500 + i, 60)]), "a") for i, words in held.items()]
+    # The 16 shingles of the opening weigh 1/60 each; the 4 that lead over from it are missing too.
+    similar = {i for i, words in own.items() if i % 2 == 0 or (len(words) - 4) / (len(words) + 16 / 60) >= 0.8}
+    benchmark = spark.createDataFrame([(i, " ".join(words)) for i, words in items.items()], "item_id long, text string")
+    leaks = find_benchmark_passages(frame(spark, texts), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in leaks) == [(i, i) for i in sorted(similar)]

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bozor.llm.decontamination import find_benchmark_passages
+from bozor.llm.decontamination import documents_without_leaks
 from bozor.llm.language_id import UNDETERMINED, identify_languages, train_language_codes
 from bozor.llm.near_duplicates import one_of_each_group
 from bozor.llm.scratch import Scratch
@@ -37,10 +37,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    docs = docs.select(COLUMNS)
-    leaks = find_benchmark_passages(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
-    leaked = leaks.select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(leaked, docs["doc_id"].eqNullSafe(leaked["_id"]), "left_anti")
+    return documents_without_leaks(docs.select(COLUMNS), spark.read.parquet(table_path(sf_dir, "benchmark")))
 
 
 def mixed_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

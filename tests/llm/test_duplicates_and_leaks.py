@@ -7,7 +7,7 @@ import re
 import numpy as np
 import pytest
 
-from bozor.llm.decontamination import find_benchmark_passages
+from bozor.llm.decontamination import documents_without_leaks, find_benchmark_passages
 from bozor.llm.near_duplicates import band_rows, near_duplicate_groups, one_of_each_group, similarity_sketch
 from bozor.llm.shingles import shingle_set, word_hashes
 from tests.llm.conftest import frame, prose
@@ -123,3 +123,14 @@ def test_cut_passages_and_items_with_a_shared_opening_are_found(spark):
     benchmark = spark.createDataFrame([(i, " ".join(words)) for i, words in items.items()], "item_id long, text string")
     leaks = find_benchmark_passages(frame(spark, texts), benchmark).collect()
     assert sorted((r.doc_id, r.item_id) for r in leaks) == [(i, i) for i in sorted(similar)]
+
+
+def test_leaks_are_removed_by_row_not_by_id(spark):
+    item = " ".join(prose(70, 30))
+    texts = [(None, item, "a"), (None, "clean one", "a"), (7, f"so {item} it", "a"), (7, "clean two", "a"), (8, None, "a")]
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    docs = frame(spark, texts)
+    assert {r.doc_id for r in find_benchmark_passages(docs, benchmark).collect()} == {None, 7}
+    kept = documents_without_leaks(docs, benchmark)
+    assert kept.columns == docs.columns
+    assert sorted(str(r.text) for r in kept.collect()) == ["None", "clean one", "clean two"]

@@ -6,8 +6,10 @@ their group, as far as that shard has room. Members of a group are alike, so
 the state is one number for each group and shard it lies on, and a round is a
 few aggregations and joins over these. Documents without links fill what is left.
 
-Every shard gets its exact share of rows. Only a group that is larger than a
-shard, or that meets full shards, is split, over as few shards as have room.
+Full shards leave no room to move. Groups that are still split then trade
+places: they are laid out one after another over the places that they hold, so
+only a group at the end of a shard is split. Every shard gets its exact share
+of rows, and shards' ends split fewer groups than there are shards.
 """
 
 from __future__ import annotations
@@ -28,6 +30,26 @@ def _loads(cells: DataFrame, shards: int) -> list[int]:
     return [found.get(s, 0) for s in range(shards)]
 
 
+def _laid_out(groups: DataFrame, places: list[int]) -> DataFrame:
+    """(group, shard, n) when the groups (group, n) fill the shards' places one after another."""
+    ends = [sum(places[: s + 1]) for s in range(len(places))]
+    ranked = running_total(groups, [], ["group"], F.col("n"), "start")
+    shared = lambda s: F.least(F.col("start") + F.col("n"), F.lit(ends[s])) - F.greatest("start", F.lit(ends[s] - places[s]))
+    parts = F.array(*[F.struct(F.lit(s).alias("shard"), shared(s).cast("long").alias("n")) for s in range(len(places))])
+    return ranked.select("group", F.explode(F.filter(parts, lambda p: p["n"] > 0)).alias("p")).select("group", "p.*")
+
+
+def trade_places(cells: DataFrame, shards: int, scratch: Scratch) -> DataFrame:
+    """Gather the split groups on the places that they hold together, if that splits fewer."""
+    split = cells.groupBy("group").agg(F.sum("n").alias("n"), F.count("*").alias("parts")).where("parts > 1")
+    split = scratch.keep(split, "split")
+    if (split.agg(F.sum(F.col("parts") - 1)).first()[0] or 0) < shards:
+        return cells
+    held = _loads(cells.join(split.select("group"), "group"), shards)
+    whole = cells.join(split.select("group"), "group", "left_anti").select("group", "shard", "n")
+    return scratch.keep(whole.unionByName(_laid_out(split.select("group", "n"), held)), "cells")
+
+
 def propagate_groups(cells: DataFrame, room: list[int], scratch: Scratch) -> DataFrame:
     """Gather groups on few shards. ``cells`` holds (group, shard, n); ``room`` the rows each shard may hold."""
     shards = len(room)
@@ -80,8 +102,11 @@ def assign_shards(rows: DataFrame, shards: int, scratch: Scratch) -> DataFrame:
     # Chance may start more linked rows on a shard than it has room for; such rows take the first free places.
     spare = [r - n for r, n in zip(room, _loads(cells, shards), strict=True)]
     if min(spare) < 0:
-        cells = scratch.keep(_within_room(linked, room), "cells")
+        cells = scratch.keep(_laid_out(counts.select("group", F.col("members").alias("n")), room), "cells")
     cells = propagate_groups(cells, room, scratch)
+    traded = trade_places(cells, shards, scratch)
+    if traded is not cells:  # what the ends of shards still split may fit into places that are free
+        cells = propagate_groups(traded, room, scratch)
 
     free = [r - n for r, n in zip(room, _loads(cells, shards), strict=True)]
     before = Window.partitionBy("group").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)  # at most one row per shard
@@ -97,14 +122,6 @@ def assign_shards(rows: DataFrame, shards: int, scratch: Scratch) -> DataFrame:
     return running_total(placed, ["shard"], ["doc_id", "row"], F.lit(1), "slot", rows=total)
 
 
-def _within_room(linked: DataFrame, room: list[int]) -> DataFrame:
-    """Groups and shards when linked rows are laid out over the shards one after another."""
-    ranked = running_total(linked, [], ["group", "row"], F.lit(1), "rank")
-    ends = [sum(room[: s + 1]) for s in range(len(room) - 1)]
-    place = sum(((F.col("rank") >= e).cast("int") for e in ends), F.lit(0))
-    return ranked.groupBy("group", place.alias("shard")).agg(F.count("*").alias("n"))
-
-
 def text_facts(docs: DataFrame, row: Column | None = None) -> DataFrame:
     """(doc_id, size, text_crc32, group, row): what sharding needs to know of each text. Null counts as empty."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))

@@ -91,6 +91,17 @@ def test_shards_are_even_and_keep_copies_together(spark, odd_docs, no_docs):
     assert shard_documents(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("copies, alone", [(2, 0), (3, 300)])
+def test_copies_stay_together_when_shards_are_full(spark, copies, alone):
+    texts = [(i, f"copy {i // copies}" if i >= alone else f"own {i}", "a") for i in range(12_000)]
+    places, sizes = defaultdict(set), Counter()
+    for r in shard_documents(frame(spark, texts)).collect():
+        places[r.text_crc32, r["size"]].add(r.shard)
+        sizes[r.shard] += 1
+    assert set(sizes.values()) == {1500}
+    assert sum(len(p) - 1 for p in places.values()) < 8
+
+
 def test_held_out_documents_get_their_language(spark, medium_dir):
     docs = spark.read.parquet(f"{medium_dir}/documents.parquet").select("doc_id", "lang")
     held_out = document_languages(spark, medium_dir).where("held_out").join(docs, "doc_id")

@@ -9,7 +9,8 @@ article in several sections stays whole.
 
 Elements that never belong to an article (scripts, forms, menus, page headers
 and footers) and elements whose class, id or role names such a part are left
-out before densities are computed.
+out before densities are computed. A named element that holds most of the
+page's text is no such part but a wrapper (``has-sidebar``) and stays.
 """
 
 from __future__ import annotations
@@ -40,6 +41,8 @@ CLOSES = {
     "th": {"td", "th"}, "option": {"option"},
 }
 HOLDERS = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"table"}, "th": {"table"}}
+# Elements that may stand in a page's head; any other one, or text, ends it.
+HEAD_PARTS = set("base link meta noscript script style template title".split())
 # Words in class, id or role that name a part outside the article.
 PARTS = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|sponsored|promo|banner|nav|navbar|navigation|menu|breadcrumbs?|"
@@ -48,14 +51,19 @@ PARTS = re.compile(
     r"copyright|disclaimer)(?=$|[\s_-])",
     re.IGNORECASE,
 )
+# A named element with a greater share of the page's text is a wrapper. What is plainly called an ad or comments
+# may well outweigh a short article.
+WRAPPER, PLAIN_WRAPPER = 0.5, 0.9
+COMMENTS = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies)(?=$|[\s_-])", re.IGNORECASE)
 
 
 class Node:
-    __slots__ = ("tag", "parent", "parts", "left_out", "chars", "tags", "link_chars", "link_tags", "density", "score")
+    __slots__ = ("tag", "parent", "parts", "left_out", "most", "chars", "tags", "link_chars", "link_tags", "density", "score")
 
     def __init__(self, tag: str, parent: Node | None, left_out: bool = False):
         self.tag, self.parent, self.left_out = tag, parent, left_out
         self.parts: list[Node | str] = []
+        self.most: float | None = None  # the share of the page's text up to which its name leaves it out
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.score = 0.0
 
@@ -80,7 +88,15 @@ class PageTree(HTMLParser):
         if node.parent:
             self.at = node.parent
 
+    def _end_head(self) -> None:
+        node = self.at
+        while node.parent and node.tag != "head":
+            node = node.parent
+        self.at = node.parent or self.at
+
     def handle_starttag(self, tag, attrs):
+        if tag == "body" or (self.at.tag == "head" and tag not in HEAD_PARTS and tag != "html"):
+            self._end_head()
         if tag in ("html", "body"):  # one root; a second body tag adds nothing
             return
         if tag in BLOCKS:
@@ -89,8 +105,10 @@ class PageTree(HTMLParser):
             self._close(CLOSES[tag], HOLDERS.get(tag, set()))
         named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
         hidden = any(k == "hidden" for k, _ in attrs)
-        out = self.at.left_out or tag in LEFT_OUT or hidden or bool(named and PARTS.search(named))
-        node = Node(tag, self.at, out)
+        node = Node(tag, self.at, self.at.left_out or tag in LEFT_OUT or hidden)
+        if named and PARTS.search(named):
+            plain = COMMENTS.search(named) or any(PARTS.fullmatch(name) for name in named.split())
+            node.most = PLAIN_WRAPPER if plain else WRAPPER
         self.at.parts.append(node)
         self.order.append(node)
         if tag not in VOID:
@@ -111,17 +129,46 @@ class PageTree(HTMLParser):
             self.at = node.parent
 
     def handle_data(self, data):
+        if self.at.tag == "head" and data.strip():
+            self._end_head()
         if not self.at.left_out:
             self.at.parts.append(data)
 
 
-def _measure(order: list[Node]) -> None:
-    """Counts from the leaves up (children follow their parents in ``order``), then densities and scores."""
+def _own_chars(node: Node) -> int:
+    return sum(len("".join(x.split())) for x in node.parts if isinstance(x, str))
+
+
+def _leave_out_named(order: list[Node]) -> None:
+    """Leave out the elements whose names say so, unless they hold most of the text (children follow their parents)."""
+    if all(node.most is None for node in order):
+        return
+    held = {id(node): _own_chars(node) for node in order}
+    for node in reversed(order):
+        if node.parent and not node.left_out:
+            held[id(node.parent)] += held[id(node)]
+    whole = held[id(order[0])]
+    for node in order[1:]:
+        named = node.most is not None and held[id(node)] <= node.most * whole
+        node.left_out = node.left_out or node.parent.left_out or named
+
+
+def _density(node: Node, share: float) -> float:
+    """Characters per tag, lowered by links; ``share`` is that of link text in the whole page."""
+    c, t, lc, lt = node.chars, max(1, node.tags), node.link_chars, max(1, node.link_tags)
+    density = c / t
+    if lc:
+        base = math.log(c / max(1, c - lc) * lc + share * c + math.e)
+        density *= max(0.0, math.log(c / lc * t / lt)) / max(1.0, math.log(base) if base > math.e else 1.0)
+    return density
+
+
+def _measure(order: list[Node]) -> float:
+    """Counts from the leaves up, then densities and scores. Returns the share of link text in the page."""
     for node in reversed(order):
         if node.left_out:
             continue
-        own = sum(len("".join(x.split())) for x in node.parts if isinstance(x, str))
-        node.chars += own
+        node.chars += _own_chars(node)
         if node.tag == "a":
             node.link_chars, node.link_tags = node.chars, node.link_tags + 1
         if node.parent:
@@ -135,14 +182,10 @@ def _measure(order: list[Node]) -> None:
     for node in order:
         if node.left_out or not node.chars:
             continue
-        c, t, lc, lt = node.chars, max(1, node.tags), node.link_chars, max(1, node.link_tags)
-        base = math.log(c / max(1, c - lc) * lc + share * c + math.e)
-        density = c / t
-        if lc:
-            density *= max(0.0, math.log(c / lc * t / lt)) / max(1.0, math.log(base) if base > math.e else 1.0)
-        node.density = density
+        node.density = _density(node, share)
         if node.parent and node.tag in BLOCKS:  # bold or linked words are part of their block
-            node.parent.score += density
+            node.parent.score += node.density
+    return share
 
 
 def _blocks(top: Node) -> list[str]:
@@ -181,6 +224,7 @@ def main_text(html: str | None) -> str:
     tree.feed(html)
     tree.close()
     order = tree.order
+    _leave_out_named(order)
     _measure(order)
     body = order[0]
     if not body.chars:

@@ -32,6 +32,20 @@ def test_article_without_its_surroundings(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        f"<html><head><title>t</title><meta name=a><body><p>{LONG}</p><p>{LONG}</p></body></html>",
+        f"<head><title>t</title><link rel=a><div><p>{LONG}</p><p>{LONG}</p></div>",
+        *[f"<div class='{c}'><main><p>{LONG}</p><p>{LONG}</p></main><div class=sidebar><p>{LONG}</p></div></div>"
+          for c in ("has-sidebar", "no-sidebar", "content-sidebar-wrap")],
+        f"<div><p>{LONG}</p><p>{LONG}</p></div><div id=comments>{f'<p>{LONG}</p>' * 6}</div>",
+    ],
+)
+def test_open_heads_and_wrappers_keep_the_article(html):
+    assert main_text(html) == f"{WANTED}\n\n{WANTED}"
+
+
 def test_deep_and_broken_markup_ends():
     assert main_text("<div>" * 20_000 + "deep") == "deep"
     assert isinstance(main_text("<p <b>></i></p><<a href='x>" * 50), str)

@@ -188,6 +188,36 @@ def _measure(order: list[Node]) -> float:
     return share
 
 
+def _sections(node: Node, path: set[int], share: float) -> list[Node]:
+    """What a node holds, in page order: its blocks, and each run of text and inline elements between them as one more."""
+    sections, run = [], []
+
+    def end() -> None:
+        if run:
+            text = Node("", None)
+            text.parts = run.copy()
+            inline = [n for n in run if isinstance(n, Node)]
+            text.chars = _own_chars(text) + sum(n.chars for n in inline)
+            text.tags = sum(n.tags + 1 for n in inline)
+            text.link_chars, text.link_tags = sum(n.link_chars for n in inline), sum(n.link_tags for n in inline)
+            if text.chars:
+                text.density = _density(text, share)
+                sections.append(text)
+            run.clear()
+
+    for part in node.parts:
+        if isinstance(part, str):
+            run.append(part)
+        elif part.tag in BLOCKS or id(part) in path:
+            end()
+            if not part.left_out and part.chars:
+                sections.append(part)
+        elif not part.left_out:
+            run.append(part)
+    end()
+    return sections
+
+
 def _blocks(top: Node) -> list[str]:
     blocks: list[str] = []
     held: list[str] = []
@@ -225,7 +255,7 @@ def main_text(html: str | None) -> str:
     tree.close()
     order = tree.order
     _leave_out_named(order)
-    _measure(order)
+    share = _measure(order)
     body = order[0]
     if not body.chars:
         return ""
@@ -244,8 +274,8 @@ def main_text(html: str | None) -> str:
         if node is best or id(node) not in path:
             chosen.append(node)
             continue
-        inside = [n for n in node.parts if isinstance(n, Node) and not n.left_out and n.chars]
-        dense = [id(n) in path or (n.tag in BLOCKS and n.density >= threshold) for n in inside]
+        inside = _sections(node, path, share)
+        dense = [id(n) in path or n.density >= threshold for n in inside]
         # A heading belongs to the text that it stands above.
         titled = [n.tag in HEADINGS and any(dense[i + 1 : i + 2]) for i, n in enumerate(inside)]
         level += [n for n, d, t in zip(inside, dense, titled, strict=True) if d or t][::-1]

@@ -46,6 +46,12 @@ def test_open_heads_and_wrappers_keep_the_article(html):
     assert main_text(html) == f"{WANTED}\n\n{WANTED}"
 
 
+def test_text_beside_the_densest_part_stays_in_page_order():
+    quote = "q" * 300
+    html = f"<div>{'a' * 700}<br>{'b' * 700}<br><b>{'c' * 600}</b><blockquote><p>{quote}</p><p>{quote}</p></blockquote>end</div>"
+    assert main_text(html) == "\n\n".join([f"{'a' * 700} {'b' * 700} {'c' * 600}", quote, quote])
+
+
 def test_deep_and_broken_markup_ends():
     assert main_text("<div>" * 20_000 + "deep") == "deep"
     assert isinstance(main_text("<p <b>></i></p><<a href='x>" * 50), str)

@@ -3,8 +3,8 @@
 The patterns find well-formed e-mail addresses, IP addresses, card numbers and
 phone numbers. The field is trained on word shapes from a small labelled table
 and finds the same kinds of data in forms that the patterns don't cover, such as
-phone numbers without a country code. Only words with a digit or an at sign can
-belong to these kinds, so only such words and their neighbours are decoded.
+phone numbers without a country code. Each of these forms holds a digit, an at
+sign or a bracketed "at", so only such words and their neighbours are decoded.
 """
 
 from __future__ import annotations
@@ -108,7 +108,7 @@ LABELLED = [
 ]
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _MARK = re.compile(r"\{(\w+)\|([^}]*)\}")
-_TRIGGER = re.compile(r"[0-9@]")
+_TRIGGER = re.compile(r"[0-9@]|[\[({<][Aa][Tt][\])}>]")
 _CUES = {"call", "tel", "tel.", "tel:", "phone", "phone:", "mobile", "fax", "card", "server", "host", "ip", "mail", "email"}
 CONTEXT = 2
 BUCKETS = 4096
@@ -206,7 +206,7 @@ class TagChain:
 
 
 def _chains(text: str) -> Iterator[list[re.Match]]:
-    """Words with a digit or an at sign, with their neighbours; chains that touch are one, of at most 200 words."""
+    """Words with a digit or an at sign, plain or spelled out, with their neighbours; chains that touch are one, of at most 200 words."""
     held: list[re.Match] = []
     last = None
     for i, m in enumerate(_WORD.finditer(text)):

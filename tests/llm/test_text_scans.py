@@ -113,3 +113,17 @@ def test_digests_are_of_the_listed_spans(spark, small_dir):
     for row in secret_scan.document_secrets(spark, small_dir).collect():
         base = ",".join(s for s in row.spans.split(",") if s.split(":")[0] in ("assign", "access", "hex"))
         assert row.base_sha256 == hashlib.sha256(base.encode()).hexdigest()
+
+
+def test_each_labelled_form_is_found_in_a_document():
+    # Addresses and numbers made up for the test.
+    field = personal_data.TagChain()
+    marked = [line for line in personal_data.LABELLED if "{" in line]
+    others = ["you can mail {email|m_lee [at] books.example} for a copy", "ask {email|sales (at) tools.example} about it"]
+    for line in marked + others:
+        mark = re.search(r"\{(\w+)\|([^}]*)\}", line)
+        text = "Some words before it. " * 5 + line.replace(mark[0], mark[2]) + " and some words after it" * 5
+        start = text.index(mark[2])
+        found = personal_data.pattern_spans(text)
+        spans = found + personal_data.added_spans([text], [found], field)[0]
+        assert [k for k, s, e in spans if s < start + len(mark[2]) and e > start] == [mark[1]], (line, spans)

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bozor.llm.scratch import Scratch
+
 CHUNK_ROWS = 2_000
 
 
@@ -40,3 +42,28 @@ def running_total(
         .withColumn(name, F.col("_start") + F.col("_sum"))
         .drop("_chunk", "_value", "_sum", "_at", "_start", *[f"_k{i}" for i in range(len(keys))])
     )
+
+
+def numbered_in_order(df: DataFrame, group: str, order: list[str], scratch: Scratch, name: str, total: str) -> DataFrame:
+    """Add ``name``, a row's place from 0 in its group by the ``order`` columns (nulls first), and ``total``, the group's rows.
+
+    Rows are sorted by ranges that split groups of any size. Each range counts
+    its rows once; only these counts, one for each range and group, are summed
+    over a group. Of rows alike in all these columns, any may come first.
+    """
+    ties = df.withColumn("_tie", F.monotonically_increasing_id())
+    keys = [group, *order, "_tie"]
+    placed = ties.repartitionByRange(*keys).sortWithinPartitions(*keys).drop("_tie")
+    stored = scratch.keep(placed.withColumn("_at", F.monotonically_increasing_id()), "sorted")
+    # The number that Spark gives each row holds the row's partition in its upper bits.
+    ranged = stored.withColumn("_range", F.shiftright("_at", 33))
+    counts = ranged.groupBy(group, "_range").agg(F.count("*").alias("_rows"), F.min("_at").alias("_first"))
+    before = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select(
+        F.col(group).alias("_group"), F.col("_range").alias("_of"), "_first",
+        F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"),
+        F.sum("_rows").over(Window.partitionBy(group)).alias(total),
+    )
+    same = ranged[group].eqNullSafe(starts["_group"]) & (ranged["_range"] == starts["_of"])
+    placed = ranged.join(starts, same).withColumn(name, F.col("_at") - F.col("_first") + F.col("_start"))
+    return placed.drop("_at", "_range", "_group", "_of", "_first", "_start")

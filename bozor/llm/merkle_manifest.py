@@ -121,13 +121,13 @@ def build_logs(nodes: DataFrame, scratch: Scratch, levels: int = BUILDER_LEVELS)
         built = nodes.groupBy("tree", F.floor(F.col("at") / size).alias("part")).applyInPandas(
             _builder(levels),
             "tree string, part long, leaves long, height int, log array<string>, root string, "
-            "ids array<long>, claims array<string>",
+            "ids array<string>, claims array<string>",
         )
         tiers.append(scratch.keep(built, "log"))
         most = -(-most // size) if most > size else 0
         nodes = tiers[-1].where(F.col("leaves") > size).select(
             "tree", F.col("part").alias("at"), F.ceil(F.col("leaves") / size).alias("leaves"), F.col("root").alias("digest"),
-            F.lit(None).cast("long").alias("doc_id"), F.lit(None).cast("string").alias("claimed"),
+            F.lit(None).cast("string").alias("doc_id"), F.lit(None).cast("string").alias("claimed"),
         )
     return tiers
 
@@ -151,9 +151,8 @@ def _proofs(batches):
             proofs = [siblings(log, i, leaves, row.height) + above for i in range(leaves)]
             at = range(row.part * row.builder_size, row.part * row.builder_size + leaves)
             digests = [log[log_position(0, i, leaves)] for i in range(leaves)]
-            ids = pd.array([None if i is None or i != i else int(i) for i in row.ids], dtype="Int64")
             yield pd.DataFrame(
-                {"tree": row.tree, "at": at, "doc_id": ids, "leaf": digests, "claimed": list(row.claims), "proof": proofs}
+                {"tree": row.tree, "at": at, "doc_id": list(row.ids), "leaf": digests, "claimed": list(row.claims), "proof": proofs}
             )
 
 
@@ -177,7 +176,7 @@ def leaf_proofs(tiers: list[DataFrame], above: DataFrame | None = None, levels:
             same = shared["tree"].eqNullSafe(further["_tree"]) & (shared["part"] == further["_at"])
             alone = alone.unionByName(shared.join(further, same).drop("_tree", "_at"))
         upper = alone.withColumn("builder_size", F.lit(size)).mapInPandas(
-            _proofs, f"tree string, at long, doc_id long, leaf string, claimed string, proof {PROOF}"
+            _proofs, f"tree string, at long, doc_id string, leaf string, claimed string, proof {PROOF}"
         )
     return upper
 
@@ -203,6 +202,7 @@ def corpus_manifest(
     )
     digests = scratch.keep(digests, "digests")  # texts are read once
     placed = numbered_in_order(digests, "tree", ["doc_id", "digest"], scratch, "at", "leaves")
+    placed = placed.withColumn("doc_id", F.col("doc_id").cast("string"))  # text keeps large ids exact in pandas
     tiers = build_logs(placed, scratch, levels)
     if not tiers:
         empty = "doc_id long, leaf string, subroot string, root string"
@@ -210,7 +210,7 @@ def corpus_manifest(
 
     subroots = scratch.keep(tree_roots(tiers, levels), "subroots")
     whole = subroots.select(
-        F.lit("").alias("tree"), F.col("tree").alias("lang"), F.col("root").alias("digest"), F.lit(None).cast("long").alias("doc_id")
+        F.lit("").alias("tree"), F.col("tree").alias("lang"), F.col("root").alias("digest"), F.lit(None).cast("string").alias("doc_id")
     )
     languages = numbered_in_order(whole, "tree", ["lang"], scratch, "at", "leaves").withColumn("claimed", F.col("lang"))
     top = build_logs(languages, scratch, levels)
@@ -225,7 +225,7 @@ def corpus_manifest(
     folded = folded_root(F.col("claimed"), F.col("proof"))
     return (
         proofs.join(named, proofs["tree"].eqNullSafe(named["_tree"]))
-        .select("doc_id", "leaf", "subroot", F.lit(root).alias("root"), "proof", folded.alias("folded_root"))
+        .select(F.col("doc_id").cast("long").alias("doc_id"), "leaf", "subroot", F.lit(root).alias("root"), "proof", folded.alias("folded_root"))
         .withColumn("verified", F.col("folded_root") == F.col("root"))
     )
 

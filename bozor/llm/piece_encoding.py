@@ -14,7 +14,6 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -181,7 +180,7 @@ class PieceEncoder:
                      for i, piece in zip(ids, self.cutter.encode(new, return_type=str), strict=True)]
         else:
             sizes = self.sizes[ids]
-        cuts = np.fromiter(accumulate(sizes, initial=0), np.int64, len(ids) + 1)
+        cuts = np.append(0, np.cumsum(sizes, dtype=np.int64))
         character = np.append(np.cumsum(_lead_bytes(new.encode())) - 1, len(source) - 1)[cuts]
         old = text.encode()
         starts = np.append(np.flatnonzero(_lead_bytes(old)), len(old))
@@ -214,9 +213,8 @@ def encode_documents(docs: DataFrame, model_file: str, add_end: bool = True) ->
     """
     with open(model_file, "rb") as file:
         model = file.read()
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    # Nullable integers keep large ids exact beside rows without one.
-    texts = texts.withColumn("doc_id", F.col("doc_id").cast("string"))
+    # As text, large ids stay exact in pandas beside rows without one.
+    texts = docs.select(F.col("doc_id").cast("string").alias("doc_id"), F.col("text").cast("string").alias("text"))
     encoded = texts.mapInPandas(_encoded(model, add_end), "doc_id string, ids array<int>, bounds array<long>")
     return encoded.withColumn("doc_id", F.col("doc_id").cast("long"))
 

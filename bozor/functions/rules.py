@@ -61,10 +61,10 @@ PAYMENT_FEEDS: dict[str, str] = {"payme": "payme\\_%.json", "click": "click\\_%.
 
 # Extract manifest: local extract file -> bronze folder under the bronze root.
 EXTRACT_MANIFEST: dict[str, str] = {
-    "public-customers.jsonl": "woocommerce/customers",
-    "public-products.jsonl": "woocommerce/products",
-    "public-orders.jsonl": "woocommerce/orders",
-    "public-order_items.jsonl": "woocommerce/order_items",
+    "public-customers.jsonl": "woocommerce/customers/",
+    "public-products.jsonl": "woocommerce/products/",
+    "public-orders.jsonl": "woocommerce/orders/",
+    "public-order_items.jsonl": "woocommerce/order_items/",
 }
 
 # Tables of the operational database's public schema that an extract may read.

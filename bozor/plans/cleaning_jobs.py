@@ -1,9 +1,9 @@
 """Runnable cleaning jobs over a folder of raw tables.
 
 Every function here takes ``(spark, root)``, where `root` is the folder that
-holds the raw tables as ``<name>.parquet``, and returns a DataFrame. Jobs that
-write tables write under a fresh folder of the lake root (see
-``bozor.session``) and return what they stored, read back from storage.
+holds the raw tables as ``<name>.parquet``, and returns a DataFrame. A silver job
+replaces its table under ``silver`` in the lake root (see ``bozor.session``) and
+returns what it stored, read back from storage.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ from bozor.operators.cleaning import (
 )
 from bozor.plans import silver
 from bozor.plans.staging import STAGING_MODELS, publish_views, view_row_counts
-from bozor.session import fresh_folder, run_started_at
+from bozor.session import fresh_folder, lake_root, run_started_at
 from bozor.sources.payments import feed_frames, provider_payments
 from bozor.sources.landing import land_csv, read_csv_text
 from bozor.sources.store import read_table, scan_table_path, write_table
@@ -48,53 +48,52 @@ def _raw(spark: SparkSession, root: str, name: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
+def _silver_job(spark: SparkSession, root: str, table: str, at: datetime | None) -> DataFrame:
+    """Replace one silver table in its lasting place, store the row counts of the run beside it and return the stored rows."""
+    base = f"{lake_root(spark)}/silver"
+    report = build_silver(spark, root, base, [table], at)[table]
+    write_table(silver.stage_counts_frame(spark, [report]).coalesce(1), f"{base}/row_counts/{table}")
+    return read_table(spark, report.path)
+
+
+def stored_row_counts(spark: SparkSession, table: str) -> DataFrame:
+    """(job, stage, rows) of the run that last wrote this silver table: rows read, after each step and written."""
+    return read_table(spark, f"{lake_root(spark)}/silver/row_counts/{table}")
+
+
 def silver_orders(spark: SparkSession, root: str, at: datetime | None = None) -> DataFrame:
-    """Write silver orders and return the stored rows."""
-    path = fresh_folder(spark, "silver/orders")
-    silver.write_silver_orders(_raw(spark, root, "raw_orders"), path, at or run_started_at())
-    return read_table(spark, path)
+    """Replace silver orders and return the stored rows."""
+    return _silver_job(spark, root, "orders", at)
 
 
 def silver_customers(spark: SparkSession, root: str, at: datetime | None = None) -> DataFrame:
-    """Write silver customers and return the stored rows."""
-    path = fresh_folder(spark, "silver/customers")
-    silver.write_silver_customers(_raw(spark, root, "raw_customers"), path, at or run_started_at())
-    return read_table(spark, path)
+    """Replace silver customers and return the stored rows."""
+    return _silver_job(spark, root, "customers", at)
 
 
 def silver_products(spark: SparkSession, root: str, at: datetime | None = None) -> DataFrame:
-    """Write silver products and return the stored rows."""
-    path = fresh_folder(spark, "silver/products")
-    silver.write_silver_products(_raw(spark, root, "raw_products"), path, at or run_started_at())
-    return read_table(spark, path)
+    """Replace silver products and return the stored rows."""
+    return _silver_job(spark, root, "products", at)
 
 
 def silver_payments(spark: SparkSession, root: str, at: datetime | None = None) -> DataFrame:
-    """Write silver payments (and the quarantine list) and return the stored payment rows."""
-    path = fresh_folder(spark, "silver/payments")
-    silver.write_silver_payments(
-        _raw(spark, root, "payment_files"), path, at or run_started_at(), quarantine_path=path + "-quarantine"
-    )
-    return read_table(spark, path)
+    """Replace silver payments and the list of unreadable files, and return the stored payment rows."""
+    return _silver_job(spark, root, "payments", at)
 
 
 def silver_order_items(spark: SparkSession, root: str, at: datetime | None = None) -> DataFrame:
-    """Write silver order lines and return the stored rows."""
-    path = fresh_folder(spark, "silver/order_items")
-    silver.write_silver_order_items(_raw(spark, root, "raw_order_items"), path, at or run_started_at())
-    return read_table(spark, path)
+    """Replace silver order lines and return the stored rows."""
+    return _silver_job(spark, root, "order_items", at)
 
 
 def landed_ad_report(spark: SparkSession, root: str) -> DataFrame:
     """Land the exported ad report as CSV in bronze and read it back as text with its header."""
-    return read_csv_text(spark, land_csv(_raw(spark, root, "ad_stats"), fresh_folder(spark, "bronze")))
+    return read_csv_text(spark, land_csv(_raw(spark, root, "ad_stats"), f"{lake_root(spark)}/bronze"))
 
 
 def silver_ad_stats(spark: SparkSession, root: str, at: datetime | None = None) -> DataFrame:
-    """Land the ad report as CSV, type it into the silver table and return the stored rows."""
-    path = fresh_folder(spark, "silver/ad_stats")
-    silver.write_silver_ad_stats(landed_ad_report(spark, root), path, at or run_started_at())
-    return read_table(spark, path)
+    """Land the ad report as CSV, type it into silver ad stats, replacing these, and return the stored rows."""
+    return _silver_job(spark, root, "ad_stats", at)
 
 
 def silver_stage_row_counts(spark: SparkSession, root: str, at: datetime | None = None) -> DataFrame:
@@ -305,17 +304,3 @@ def scan_silver_by_path(
     path = path or fresh_folder(spark, "silver/products")
     silver.write_silver_products(_raw(spark, root, "raw_products"), path, at or run_started_at(), format)
     return scan_table_path(spark, path, format, "product_id, is_usd_error_detected, price_uzs_clean")
-
-
-def refresh_all_silver(spark: SparkSession, root: str, at: datetime | None = None, base: str | None = None) -> DataFrame:
-    """Rebuild every silver table from the raw tables and publish the staging views.
-
-    Each table is replaced whole through Spark's commit protocol, so a run
-    that stops part way leaves no partial table visible and rerunning gives
-    the same tables. Returns the rows stored per table.
-    """
-    base = base or fresh_folder(spark, "silver")
-    reports = build_silver(spark, root, base, None, at)
-    publish_views(spark, {name: report.path for name, report in reports.items()})
-    rows = [(name, report.stages["written"]) for name, report in reports.items()]
-    return spark.createDataFrame(rows, "table_name string, rows bigint")

@@ -88,6 +88,21 @@ def replace_silver(
     return state
 
 
+def refresh_all_silver(
+    spark: SparkSession, root: str, at: datetime | None = None, home: str | None = None
+) -> DataFrame:
+    """Rebuild every silver table from the raw tables and publish the staging views; rows stored per table.
+
+    The new tables replace the old ones at once, when all are complete. A run
+    that stopped part way changes nothing for readers, and the next one starts over.
+    """
+    home = home or default_home(spark)
+    state = replace_silver(spark, root, home, at)
+    open_staging_views(spark, home)
+    counts = state.table(spark, "row_counts").select("table_name", F.col("silver_rows").alias("rows"))
+    return spark.createDataFrame(counts.collect(), counts.schema)  # six rows, which the next runs won't overwrite
+
+
 def land_sources(spark: SparkSession, root: str, bronze: str) -> dict[str, DataFrame]:
     """Land every source under `bronze`, replacing what was there, and return what landed by silver table name."""
     extract_tables(shop_database(spark, root), SHOP_TABLES, f"{bronze}/extracts")

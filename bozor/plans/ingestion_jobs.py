@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from bozor.functions import rules
 from bozor.functions.schemas import RAW_ORDERS, RAW_TABLES
-from bozor.session import fresh_folder
+from bozor.session import fresh_folder, lake_root
 from bozor.sources.extracts import (
     TableReader,
     extract_file_name,
@@ -77,8 +77,8 @@ def land_extracts_by_manifest(spark: SparkSession, root: str) -> DataFrame:
 
 def land_payment_drops_by_prefix(spark: SparkSession, root: str) -> DataFrame:
     """Route the drop folder's files by name prefix into bronze; one row per stored file."""
-    path = land_by_prefix(read_raw(spark, root, "payment_files"), fresh_folder(spark, "bronze"))
-    landed = read_landed_drops(spark, path)
+    folders = land_by_prefix(read_raw(spark, root, "payment_files"), f"{lake_root(spark)}/bronze")
+    landed = read_landed_drops(spark, folders)
     return landed.select(
         "route", "file_name", "landed_at", F.octet_length("body").cast(T.LongType()).alias("bytes")
     )

@@ -18,7 +18,7 @@ from bozor.functions.expressions import (
 )
 from bozor.operators.rollups import SUM_MONEY, money_sum, paid_per_order, ratio
 from bozor.plans.silver import clean_payments
-from bozor.session import fresh_folder
+from bozor.session import fresh_folder, lake_root
 from bozor.operators.cleaning import scale_minor_units
 from bozor.sources.payments import (
     latest_landing,
@@ -83,9 +83,9 @@ def payment_health(payments: DataFrame, order_ids: DataFrame) -> DataFrame:
 
 
 def payment_health_mart(spark: SparkSession, root: str) -> DataFrame:
-    """Write the payment health mart and return the stored rows."""
+    """Replace the payment health mart and return the stored rows."""
     mart = payment_health(_silver_payments(spark, root), _order_ids(spark, root))
-    path = fresh_folder(spark, "marts/payment_health")
+    path = f"{lake_root(spark)}/marts/payment_health"
     write_table(mart, path)
     return read_table(spark, path)
 

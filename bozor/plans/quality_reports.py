@@ -17,8 +17,11 @@ from bozor.functions.expressions import minutes_between
 from bozor.functions.schemas import MONEY, RAW_KEYS
 from bozor.operators.cleaning import dedup_exact
 from bozor.operators.quality import Check, inflation, run_checks
-from bozor.plans.silver import clean_customers, clean_orders, clean_payments, clean_products, type_orders
-from bozor.plans.staging import STAGING_MODELS, stg_customers, stg_orders, stg_payments, stg_products
+from bozor.plans.cleaning_jobs import build_silver
+from bozor.plans.silver import clean_payments, type_orders
+from bozor.plans.staging import STAGING_MODELS, staging_select
+from bozor.session import lake_root
+from bozor.sources.store import read_table
 from bozor.sources.tables import read_raw
 
 # Generic tests on the staging views.
@@ -46,13 +49,10 @@ QUANTILE_ACCURACY = 10_000
 
 
 def staging_models(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The four staging models, built from the raw tables in the same plan."""
-    return {
-        "stg_customers": stg_customers(clean_customers(read_raw(spark, root, "raw_customers"))),
-        "stg_orders": stg_orders(clean_orders(read_raw(spark, root, "raw_orders"))),
-        "stg_payments": stg_payments(clean_payments(read_raw(spark, root, "payment_files"))),
-        "stg_products": stg_products(clean_products(read_raw(spark, root, "raw_products"))),
-    }
+    """The four staging models over silver tables that are cleaned and stored first, each extract in one pass."""
+    tables = {model: table for model, (table, _) in STAGING_MODELS.items()}
+    reports = build_silver(spark, root, f"{lake_root(spark)}/tested", list(tables.values()))
+    return {model: staging_select(read_table(spark, reports[table].path), model) for model, table in tables.items()}
 
 
 def data_quality_tests(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,8 @@ parallel; the silver job reads the rows exactly as it reads the drop folder.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,23 +41,32 @@ def routed_files(files: DataFrame, routes: Mapping[str, str] | None = None) -> D
     return latest_landing(tagged)
 
 
-def land_by_prefix(files: DataFrame, bronze_root: str, routes: Mapping[str, str] | None = None) -> str:
-    """Store every routed file under ``<bronze_root>/<route>`` by name; unrouted files stay out.
+def land_by_prefix(files: DataFrame, bronze_root: str, routes: Mapping[str, str] | None = None) -> dict[str, str]:
+    """Store every routed file by name under ``<bronze_root>/<route>``, replacing the route; unrouted files stay out.
 
-    Returns the folder of the landed dataset (partitioned by route). No match
-    is not an error: the dataset is then empty.
+    Returns each route's folder. A route without files is empty, which is not an error.
     """
-    landed = routed_files(files, routes).select(ROUTE_COLUMN, "file_name", "landed_at", "body")
-    path = f"{bronze_root.rstrip('/')}/drops"
-    check_no_overlap(landed, path)
-    landed.write.mode("overwrite").partitionBy(ROUTE_COLUMN).parquet(path)
-    return path
-
-
-def read_landed_drops(spark: SparkSession, path: str) -> DataFrame:
-    """The landed drop files: route, file_name, landed_at and body."""
-    schema = "file_name string, landed_at timestamp, body string, route string"
-    return spark.read.schema(schema).parquet(path).select(ROUTE_COLUMN, "file_name", "landed_at", "body")
+    routes = rules.PAYMENT_ROUTES if routes is None else routes
+    folders = {route: f"{bronze_root.rstrip('/')}/{route}" for route in routes.values()}
+    for path in folders.values():
+        check_no_overlap(files, path)
+    for route, path in folders.items():
+        # Each route reads only the files that its prefixes can match.
+        own = {prefix: target for prefix, target in routes.items() if target == route}
+        started = reduce(or_, [F.col("file_name").startswith(prefix) for prefix in own])
+        landed = routed_files(files.filter(started), routes).filter(F.col(ROUTE_COLUMN) == route)
+        landed.select("file_name", "landed_at", "body").write.mode("overwrite").parquet(path)
+    return folders
+
+
+def read_landed_drops(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
+    """The landed drop files of all routes: route, file_name, landed_at and body."""
+    schema = "file_name string, landed_at timestamp, body string"
+    landed = [
+        spark.read.schema(schema).parquet(path).select(F.lit(route).alias(ROUTE_COLUMN), "file_name", "landed_at", "body")
+        for route, path in folders.items()
+    ]
+    return reduce(DataFrame.unionByName, landed)
 
 
 _CSV_OPTIONS = {

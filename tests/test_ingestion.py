@@ -82,7 +82,9 @@ def test_missing_listed_extract_fails(spark, small_dir):
 
 def test_prefix_landing_routes_and_keeps_bodies(spark, odd_dir):
     files = read_raw(spark, odd_dir, "payment_files")
-    landed = read_landed_drops(spark, land_by_prefix(files, fresh_folder(spark, "bronze")))
+    bronze = fresh_folder(spark, "bronze")
+    landed = read_landed_drops(spark, land_by_prefix(files, bronze))
+    assert read_table(spark, f"{bronze}/payments/click").count() == landed.filter("route = 'payments/click'").count() > 0
     routes = {r.route for r in landed.select("route").distinct().collect()}
     assert routes <= {"payments/payme", "payments/click"}
     names = landed.select("file_name")

@@ -6,7 +6,7 @@ from datetime import datetime, timezone
 
 import pytest
 
-from bozor.plans import cleaning_jobs
+from bozor.plans import cleaning_jobs, daily_refresh
 from bozor.plans.silver import (
     ORDER_COLUMNS,
     clean_customers,
@@ -17,8 +17,8 @@ from bozor.plans.silver import (
     type_ad_report,
 )
 from bozor.plans.staging import publish_views
-from bozor.session import fresh_folder
-from bozor.sources.store import read_table, scan_table_path, write_table
+from bozor.session import LAKE_ROOT_KEY, fresh_folder
+from bozor.sources.store import input_roots, read_table, scan_table_path, write_table
 from bozor.sources.tables import read_raw
 
 AT = datetime(2026, 1, 1, 12, 0, tzinfo=timezone.utc)
@@ -104,17 +104,37 @@ def test_scan_by_path_returns_stored_rows(spark, small_dir):
     assert spark.catalog.listTables() == [t for t in spark.catalog.listTables() if t.isTemporary]
 
 
-def test_refresh_all_is_repeatable(spark, small_dir):
-    base = fresh_folder(spark, "silver")
-    first = {r.table_name: r.rows for r in cleaning_jobs.refresh_all_silver(spark, small_dir, AT, base).collect()}
-    snapshot = {name: read_table(spark, f"{base}/{name}").collect() for name in first}
-    second = {r.table_name: r.rows for r in cleaning_jobs.refresh_all_silver(spark, small_dir, AT, base).collect()}
+def test_refresh_all_is_repeatable(spark, small_dir, tmp_path):
+    home = str(tmp_path)
+    first = {r.table_name: r.rows for r in daily_refresh.refresh_all_silver(spark, small_dir, AT, home).collect()}
+    before = daily_refresh.current_silver(spark, home)
+    snapshot = {name: before.table(spark, name).collect() for name in first}
+    second = {r.table_name: r.rows for r in daily_refresh.refresh_all_silver(spark, small_dir, AT, home).collect()}
     assert first == second
+    after = daily_refresh.current_silver(spark, home)
+    assert after.run == before.run + 1
     for name, rows in snapshot.items():
-        assert sorted(map(tuple, rows), key=repr) == sorted(map(tuple, read_table(spark, f"{base}/{name}").collect()), key=repr)
+        assert sorted(map(tuple, rows), key=repr) == sorted(map(tuple, after.table(spark, name).collect()), key=repr)
     assert set(first) == {"customers", "orders", "products", "payments", "order_items", "ad_stats"}
 
 
+def test_a_silver_job_replaces_its_table_and_counts(spark, small_dir, odd_dir, tmp_path):
+    spark.conf.set(LAKE_ROOT_KEY, str(tmp_path))
+    try:
+        for table, raw in (("orders", "raw_orders"), ("payments", "payment_files"), ("ad_stats", "ad_stats")):
+            job = getattr(cleaning_jobs, f"silver_{table}")
+            job(spark, odd_dir, AT)
+            stored = job(spark, small_dir, AT)
+            counts = {r.stage: r.rows for r in cleaning_jobs.stored_row_counts(spark, table).collect()}
+            assert counts["written"] == stored.count() == read_table(spark, f"{tmp_path}/silver/{table}").count()
+            if raw != "payment_files":
+                assert counts["read"] == read_raw(spark, small_dir, raw).count()
+        found = {path.name for path in (tmp_path / "silver").iterdir()}
+        assert found == {"orders", "payments", "payments-quarantine", "ad_stats", "row_counts"}
+    finally:
+        spark.conf.unset(LAKE_ROOT_KEY)
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -150,10 +170,16 @@ def test_publish_a_subset_of_views(spark, small_dir):
     ]
 
 
+def test_data_tests_read_stored_tables_only(spark, small_dir):
+    from bozor.plans.quality_reports import data_quality_tests
+
+    assert not [path for path in input_roots(data_quality_tests(spark, small_dir)) if path.endswith(".parquet")]
+
+
 def test_data_tests_on_published_views_match_the_rebuilt_models(spark, small_dir):
     from bozor.plans.quality_reports import check_published_views, data_quality_tests
 
-    cleaning_jobs.refresh_all_silver(spark, small_dir, AT)
+    daily_refresh.refresh_all_silver(spark, small_dir, AT)
     on_views = {(r.model, r.column_name, r.test): r.failures for r in check_published_views(spark).collect()}
     rebuilt = {(r.model, r.column_name, r.test): r.failures for r in data_quality_tests(spark, small_dir).collect()}
     assert on_views == rebuilt and len(on_views) == 13

@@ -18,17 +18,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bozor.plans import (
     buyer_accounts,
+    buyer_reports,
     cleaning_jobs,
     daily_refresh,
     ingestion_jobs,
     order_reports,
+    payment_follow_up,
     payment_reports,
     price_model,
     quality_reports,
     review_reports,
     sales_reports,
+    sales_summaries,
 )
-from bozor.session import LAKE_ROOT_KEY, build_session, lake_root
+from bozor.session import LAKE_ROOT_KEY, build_session
 from bozor.sources.store import write_table
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -37,8 +40,8 @@ Job = Callable[[SparkSession, str], DataFrame]
 def jobs() -> dict[str, Job]:
     """Every job that takes (spark, folder of raw tables), by name."""
     found: dict[str, Job] = {}
-    for module in (buyer_accounts, cleaning_jobs, daily_refresh, ingestion_jobs, order_reports, payment_reports,
-                   price_model, quality_reports, review_reports, sales_reports):
+    for module in (buyer_accounts, buyer_reports, cleaning_jobs, daily_refresh, ingestion_jobs, order_reports, payment_follow_up,
+                   payment_reports, price_model, quality_reports, review_reports, sales_reports, sales_summaries):
         for name in dir(module):
             value = getattr(module, name)
             if name.startswith("_") or not callable(value) or getattr(value, "__module__", None) != module.__name__:
@@ -77,9 +80,9 @@ def main(argv: list[str] | None = None) -> int:
     conf = {LAKE_ROOT_KEY: args.lake} if args.lake else {}
     spark = build_session(args.master, "bozor", conf)
     if args.command == "refresh":
-        base = f"{lake_root(spark)}/silver"  # the same place on every run: a refresh replaces the last one
-        cleaning_jobs.refresh_all_silver(spark, args.tables, base=base).show(truncate=False)
-        print(f"silver tables: {base}")
+        home = daily_refresh.default_home(spark)
+        daily_refresh.refresh_all_silver(spark, args.tables, home=home).show(truncate=False)
+        print(f"silver tables: {daily_refresh.current_silver(spark, home).path}")
         if args.check:
             quality_reports.check_published_views(spark).show(truncate=False)
         return 0

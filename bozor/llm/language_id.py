@@ -6,6 +6,7 @@ a text's bit margins against each codeword give the nearest one; a text whose
 second-nearest codeword is almost as near is flagged as ambiguous.
 """
 
+import pickle
 import re
 from collections.abc import Iterator
 
@@ -22,7 +23,7 @@ FEATURES = 1 << 12
 #: About so many labelled documents of each language are read for training, chosen by a hash of their rows.
 TRAINING_DOCUMENTS = 500
 AMBIGUOUS_BELOW = 0.6
-_LETTER = re.compile(r"[^\W\d_]")
+_WORDLIKE = re.compile(r"[^\W\d_]")  # letters, but also signs such as a half or a raised two
 _GAP = re.compile(r"[\W\d_]+")
 _PIECE = 1 << 20
 _U = np.uint64
@@ -30,11 +31,14 @@ _U = np.uint64
 
 def ngram_shares(text: str | None) -> np.ndarray | None:
     """How a text's letter n-grams (one to four bytes) spread over the feature buckets; None without letters."""
-    if not text or not _LETTER.search(text):
+    if not text or not any(found.group().isalpha() for found in _WORDLIKE.finditer(text)):
         return None
     counts = np.zeros(FEATURES)
-    for at in range(0, len(text), _PIECE):
-        letters = f" {_GAP.sub(' ', text[at : at + _PIECE]).strip().lower()} ".encode("utf-8", "replace")
+    end = 0
+    while end < len(text):  # long texts go piece by piece, cut between words
+        at, gap = end, _GAP.search(text, end + _PIECE)
+        end = gap.end() if gap else len(text)
+        letters = f" {_GAP.sub(' ', text[at:end]).strip().lower()} ".encode("utf-8", "replace")
         codes = np.frombuffer(letters, np.uint8).astype(np.uint32)
         gram = np.zeros_like(codes)
         for n in range(4):
@@ -87,15 +91,15 @@ class LanguageCodes:
 def train_language_codes(docs: DataFrame, documents: int = TRAINING_DOCUMENTS) -> LanguageCodes | None:
     """Fit the classifiers on ``docs`` (doc_id, text, lang); None if no row has both letters and a lang.
 
-    About ``documents`` rows of each language are used, spread evenly by a hash of doc_id.
-    Only their n-gram shares, of one fixed size each, reach the driver.
+    About ``documents`` rows of each language are used, spread evenly by a hash of the row; equal texts count once.
+    Their n-gram shares, of one fixed size each, meet in one task, which sends back the classifiers alone.
     """
     known = docs.where("lang IS NOT NULL AND text IS NOT NULL")
     # One row per language value.
     counts = {r.lang: r["count"] for r in docs.where("lang IS NOT NULL").groupBy("lang").count().collect()}
     if not counts:
         return None
-    spot = F.pmod(F.xxhash64(F.lit(5), "doc_id"), F.lit(1_000_000))
+    spot = F.pmod(F.xxhash64(F.lit(5), "doc_id", "text"), F.lit(1_000_000))
     least = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1_000_000, 1_000_000 * documents // n + 1))])
     chosen = known.where(spot < least[F.col("lang")]).select("lang", "text")
 
@@ -105,10 +109,14 @@ def train_language_codes(docs: DataFrame, documents: int = TRAINING_DOCUMENTS) -
             rows = [(lang, x.astype(np.float32).tobytes()) for lang, x in zip(batch["lang"], found, strict=True) if x is not None]
             yield pd.DataFrame(rows, columns=["lang", "shares"])
 
-    rows = chosen.mapInPandas(shares, "lang string, shares binary").orderBy("lang", "shares").collect()
-    if not rows:
-        return None
-    return LanguageCodes(np.stack([np.frombuffer(r.shares, np.float32) for r in rows]), [r.lang for r in rows])
+    def fit(sample: pd.DataFrame) -> pd.DataFrame:
+        sample = sample.sort_values(["lang", "shares"])
+        model = LanguageCodes(np.stack([np.frombuffer(x, np.float32) for x in sample["shares"]]), sample["lang"].tolist())
+        return pd.DataFrame({"model": [pickle.dumps(model)]})
+
+    sample = chosen.mapInPandas(shares, "lang string, shares binary").distinct()
+    fitted = sample.groupBy().applyInPandas(fit, "model binary").collect()
+    return pickle.loads(fitted[0].model) if fitted else None
 
 
 def identify_languages(docs: DataFrame, model: LanguageCodes | None) -> DataFrame:

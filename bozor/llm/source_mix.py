@@ -117,7 +117,8 @@ def block_plan(targets: DataFrame, shard_words: int = SHARD_WORDS, seed: int = 0
         .withColumn("n_slots", F.least(F.col("slots") - F.col("first_slot"), F.lit(SLOTS_PER_ROW)))
         .drop("slots")
     )
-    return parts.repartition("source_key", "first_slot").mapInPandas(
+    tasks = total * MOST_PASSES // (BLOCK_WORDS * SLOTS_PER_ROW) + 1  # a stated number, as Spark would merge these tiny parts
+    return parts.repartition(tasks, "source_key", "first_slot").mapInPandas(
         _slots(shard_count, seed), "source_key long, block long, pass long, shard long"
     )
 
@@ -128,16 +129,19 @@ def source_key(source: Column) -> Column:
 
 
 def placed_documents(docs: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-    """(documents, sources): ``docs`` (row, source, size, ...) with each text's place in its source's stream."""
+    """(documents, sources): ``docs`` (doc_id, text_key, source, size, ...) with each text's place in its source's stream.
+
+    Places follow from doc_id and text alone, not from how the files are split for reading.
+    """
     sized = scratch.keep(docs, "sizes")
-    placed = scratch.keep(running_total(sized, ["source"], ["doc_id", "row"], F.col("size"), "first_word"), "places")
+    placed = scratch.keep(running_total(sized, ["source"], ["doc_id", "text_key"], F.col("size"), "first_word"), "places")
     sources = placed.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = scratch.keep(source_targets(sources), "targets")
     return placed.join(targets, placed["source"].eqNullSafe(targets["source"])).drop(targets["source"]), targets
 
 
 def taken_pieces(placed: DataFrame, targets: DataFrame) -> DataFrame:
-    """(source_key, first_word, pass, shard, start, words): the stretch of a text that each slot takes from it.
+    """(source_key, first_word, pass, shard, block, start, words): the stretch of a text that each slot takes from it.
 
     ``source_key`` and ``first_word`` identify the text: no two texts with words begin at one place.
     """
@@ -151,7 +155,7 @@ def taken_pieces(placed: DataFrame, targets: DataFrame) -> DataFrame:
     end = F.least((F.col("block") + 1) * BLOCK_WORDS - F.col("first_word"), F.col("size"))
     # The plan grows with the corpus, which Spark can't see from the few sources it is made from: never broadcast it.
     return pieces.join(block_plan(targets).hint("merge"), ["source_key", "block"]).select(
-        "source_key", "first_word", "pass", "shard", start.alias("start"), (end - start).alias("words")
+        "source_key", "first_word", "pass", "shard", "block", start.alias("start"), (end - start).alias("words")
     )
 
 
@@ -164,7 +168,7 @@ def mixed_sizes(docs: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """
     scratch = scratch or Scratch(docs.sparkSession, "source-mix")
     text = F.col("text").cast("string")
-    sized = docs.select("doc_id", "source", word_count(text).alias("size"), F.monotonically_increasing_id().alias("row"))
+    sized = docs.select("doc_id", "source", word_count(text).alias("size"), F.xxhash64(text).alias("text_key"))
     placed, targets = placed_documents(sized, scratch)
     taken = taken_pieces(placed, targets).groupBy("source_key", "first_word").agg(F.sum("words").alias("taken"))
     keyed = placed.withColumn("source_key", F.when(F.col("size") > 0, source_key(F.col("source"))))
@@ -173,6 +177,16 @@ def mixed_sizes(docs: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     )
 
 
+def _stored_texts(docs: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(texts, places, pieces): ``docs`` with a row number, which rows have which place, and what the mix takes of each."""
+    text = F.col("text").cast("string")
+    stored = scratch.keep(docs.withColumns({"_row": F.monotonically_increasing_id(), "_size": word_count(text)}), "documents")
+    sized = stored.select("doc_id", "source", "_row", F.col("_size").alias("size"), F.xxhash64(text).alias("text_key"))
+    placed, targets = placed_documents(sized, scratch)
+    keyed = placed.where("size > 0").select(source_key(F.col("source")).alias("source_key"), "first_word", "_row")
+    return stored, keyed, taken_pieces(placed, targets)
+
+
 def mixed_documents(docs: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """The mix itself: ``docs`` (doc_id, text, source, ...) with the stretches of text that the mix takes.
 
@@ -180,19 +194,11 @@ def mixed_documents(docs: DataFrame, scratch: Scratch | None = None) -> DataFram
     first and last may hold parts of it. Texts that aren't taken give no row.
     All other columns pass unchanged.
     """
-    scratch = scratch or Scratch(docs.sparkSession, "source-mix")
     names = docs.columns
-    stored = scratch.keep(
-        docs.withColumns({"_row": F.monotonically_increasing_id(), "_size": word_count(F.col("text").cast("string"))}), "documents"
+    stored, keyed, pieces = _stored_texts(docs, scratch or Scratch(docs.sparkSession, "source-mix"))
+    stretches = pieces.groupBy("source_key", "first_word", "pass").agg(
+        F.sort_array(F.collect_list(F.struct("start", "words"))).alias("_stretches"), F.sum("words").alias("_taken")
     )
-    sized = stored.select("doc_id", "source", F.col("_row").alias("row"), F.col("_size").alias("size"))
-    placed, targets = placed_documents(sized, scratch)
-    stretches = (
-        taken_pieces(placed, targets)
-        .groupBy("source_key", "first_word", "pass")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "words"))).alias("_stretches"), F.sum("words").alias("_taken"))
-    )
-    keyed = placed.where("size > 0").select(source_key(F.col("source")).alias("source_key"), "first_word", F.col("row").alias("_row"))
     taken = keyed.join(stretches, ["source_key", "first_word"]).select("_row", "_stretches", "_taken")
     words = F.regexp_extract_all("text", F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))  # with the space after each
     cut = held_once(
@@ -202,6 +208,26 @@ def mixed_documents(docs: DataFrame, scratch: Scratch | None = None) -> DataFram
     return stored.join(taken, "_row").withColumn("text", text).select(*[F.col(f"`{c}`") for c in names])
 
 
+def packed_blocks(docs: DataFrame, scratch: Scratch | None = None) -> DataFrame:
+    """The mix as training blocks: (shard, source, pass, block, words, text), one row for each slot that was dealt.
+
+    A block holds ``BLOCK_WORDS`` words of its source, joined by blanks, from as
+    many texts as it takes; only a source's last block is shorter.
+    """
+    stored, keyed, pieces = _stored_texts(docs, scratch or Scratch(docs.sparkSession, "source-blocks"))
+    # A text has as many pieces as it fills blocks, times the passes.
+    wanted = pieces.groupBy("source_key", "first_word").agg(F.collect_list(F.struct("shard", "pass", "block", "start", "words")).alias("_pieces"))
+    taken = keyed.join(wanted, ["source_key", "first_word"]).select("_row", "first_word", "_pieces")
+    words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
+    cut = held_once(
+        words, lambda w: F.transform("_pieces", lambda p: p.withField("text", F.array_join(F.slice(w, p["start"] + 1, p["words"]), " ")))
+    )
+    parts = stored.join(taken, "_row").select("source", "first_word", F.explode(cut).alias("p")).select("source", "first_word", "p.*")
+    texts = F.sort_array(F.collect_list(F.struct("first_word", "text")))
+    blocks = parts.groupBy("shard", "source", "pass", "block").agg(F.sum("words").alias("words"), texts.alias("texts"))
+    return blocks.select("shard", "source", "pass", "block", "words", F.array_join(F.transform("texts", lambda t: t["text"]), " ").alias("text"))
+
+
 def document_mix(spark: SparkSession, root: str) -> DataFrame:
     """What a mix of all stored documents takes from each of them."""
     return mixed_sizes(spark.read.parquet(table_path(root, "documents")))

@@ -34,7 +34,7 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
         following = scratch.keep(small.union(least.select("up", F.col("m").alias("low"))).distinct(), "stars")
         scratch.drop(stars, hung)
         stars = following
-        now = stars.agg(F.count("*"), F.sum(F.xxhash64("up", "low") % 1_000_003)).first()
+        now = stars.agg(F.count("*"), F.sum(F.xxhash64("up", "low").cast("decimal(38,0)"))).first()
         if now == seen:
             return stars.select(F.col("up").alias("node"), F.col("low").alias("component"))
         seen = now

@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,12 +28,13 @@ from bozor.sources.tables import table_path
 
 COORDINATES = 256
 MISSED_LINK_CHANCE = 1e-5
+TEXTS_AT_ONCE = 500  # whose full sets a task holds together
 _U = np.uint64
 _FULL = _U(0xFFFFFFFFFFFFFFFF)
 
 # Orders in which a bucket's first member is chosen: node ids are compared after an XOR with these.
 LEADER_MASKS = [0, 0x1FFFFFFFFFFFFF, 0x0AAAAAAAAAAAAA, 0x15555555555555]
-OUTSIDER_BLOCK, MEMBER_BLOCK = 128, 512
+OUTSIDER_ITEMS, MEMBER_ITEMS = 500_000, 2_000_000  # shingles in a block of documents, which bounds its memory
 
 
 def similarity_sketch(items: np.ndarray, size: int = COORDINATES) -> np.ndarray:
@@ -85,14 +87,15 @@ def _sketches(width: int, lower: bool, rows: int):
 def _full_sets(width: int, lower: bool):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = [shingle_set(text, width, lower) for text in batch["text"]]
-            yield pd.DataFrame(
-                {
-                    "set_a": [int(mix(s).sum(dtype=_U).astype(np.int64)) for s in sets],
-                    "set_b": [int(mix(s ^ _U(0x5BD1E995)).sum(dtype=_U).astype(np.int64)) for s in sets],
-                    "items": [np.sort((s >> _U(32)).astype(np.uint32)).tobytes() for s in sets],
-                }
-            )
+            for at in range(0, len(batch), TEXTS_AT_ONCE):
+                sets = [shingle_set(text, width, lower) for text in batch["text"].iloc[at : at + TEXTS_AT_ONCE]]
+                yield pd.DataFrame(
+                    {
+                        "set_a": [int(mix(s).sum(dtype=_U).astype(np.int64)) for s in sets],
+                        "set_b": [int(mix(s ^ _U(0x5BD1E995)).sum(dtype=_U).astype(np.int64)) for s in sets],
+                        "items": [s.tobytes() for s in sets],
+                    }
+                )
 
     return run
 
@@ -102,14 +105,14 @@ def _similar(common: int, size_a: int, size_b: int, percent: int) -> bool:
 
 
 def _verified(percent: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            for x, y in zip(batch["items_a"], batch["items_b"], strict=True):
-                x, y = np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)
+            for x, y in zip(batch["items_a"], batch["items_b"], strict=True):  # read where Arrow holds them, not copied
+                x, y = np.frombuffer(x.as_buffer(), _U), np.frombuffer(y.as_buffer(), _U)
                 both = np.sort(np.concatenate([x, y]), kind="stable")
                 keep.append(_similar(int((both[1:] == both[:-1]).sum()), x.size, y.size, percent))
-            yield batch.loc[keep, ["a", "b"]]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return run
 
@@ -122,7 +125,7 @@ def _links_across(percent: int):
         members = block[~block["outsider"]]
         found: dict[tuple[int, int], tuple[int, int]] = {}
         if len(outside) and len(members):
-            sets = [np.frombuffer(x, np.uint32) for x in outside["items"]]
+            sets = [np.frombuffer(x, _U) for x in outside["items"]]
             sizes = np.array([s.size for s in sets])
             owner = np.repeat(np.arange(len(sets)), sizes)
             items = np.concatenate(sets)
@@ -130,7 +133,7 @@ def _links_across(percent: int):
             items, owner = items[order], owner[order]
             nodes, parts = outside["node"].to_numpy(), outside["component"].to_numpy()
             for node, part, held in zip(members["node"], members["component"], members["items"], strict=True):
-                held = np.frombuffer(held, np.uint32)
+                held = np.frombuffer(held, _U)
                 low, high = np.searchsorted(items, held, "left"), np.searchsorted(items, held, "right")
                 runs = high - low
                 spots = np.repeat(low - np.cumsum(runs) + runs, runs) + np.arange(runs.sum())
@@ -173,11 +176,11 @@ def near_duplicate_groups(
     # One node for each distinct shingle set: exact copies take part once.
     nodes = scratch.keep(
         filled.groupBy("set_a", "set_b")
-        .agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"))
+        .agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"), F.first("n_shingles").cast("long").alias("items"))
         .withColumn("node", F.monotonically_increasing_id()),
         "nodes",
     )
-    rows = nodes.select("node", F.explode("bands").alias("bucket"))
+    rows = nodes.select("node", F.col("items").alias("size"), F.explode("bands").alias("bucket"))
     mask = F.array(*[F.lit(m).cast("long") for m in LEADER_MASKS])[F.pmod("bucket", F.lit(len(LEADER_MASKS))).cast("int")]
     buckets = (
         rows.groupBy("bucket")
@@ -203,7 +206,7 @@ def near_duplicate_groups(
     )
     side = lambda end: sets.select(F.col("node").alias(end), F.col("items").alias(f"items_{end}"))
     links = scratch.keep(
-        pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(_verified(percent), "a long, b long"), "links"
+        pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_verified(percent), "a long, b long"), "links"
     )
     stars = connected_components(links, scratch)
 
@@ -211,22 +214,25 @@ def near_duplicate_groups(
     placed = (
         shared.where("members > 2")
         .join(stars, "node", "left")
-        .select("bucket", "members", "node", "leader", F.coalesce("component", "node").alias("component"))
+        .select("bucket", "members", "node", "size", F.coalesce("component", "node").alias("component"))
     )
-    main = placed.where("node = leader").select("bucket", F.col("component").alias("main"))
+    # Most members of a large bucket lie in one component; the few others are compared with the bucket.
+    parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    main = parts.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("most")).select("bucket", F.col("most.component").alias("main"))
     open_buckets = (
         placed.join(main, "bucket")
         .groupBy("bucket", "members", "main")
         .agg(
-            F.sum((F.col("component") != F.col("main")).cast("long")).alias("outsiders"),
+            F.sum(F.when(F.col("component") != F.col("main"), F.col("size"))).alias("outside"),
+            F.sum("size").alias("inside"),
             F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("who"),
         )
-        .where("outsiders > 0")
+        .where("outside > 0")
         .dropDuplicates(["members", "who"])  # bands often hold the same documents
         .withColumns(
             {
-                "out_blocks": F.ceil(F.col("outsiders") / OUTSIDER_BLOCK),
-                "in_blocks": F.ceil(F.col("members") / MEMBER_BLOCK),
+                "out_blocks": F.ceil(F.col("outside") / OUTSIDER_ITEMS),
+                "in_blocks": F.ceil(F.col("inside") / MEMBER_ITEMS),
             }
         )
     )
@@ -247,6 +253,7 @@ def near_duplicate_groups(
         .applyInPandas(_links_across(percent), "a long, b long"),
         "late-links",
     )
+    scratch.drop(shared, sets, links)
     if not late.isEmpty():
         stars = connected_components(
             late.union(stars.select(F.col("node").alias("a"), F.col("component").alias("b"))), scratch
@@ -277,16 +284,22 @@ def one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80, scratc
     Of rows that share that doc_id, one stays. Texts without words have no duplicates and all stay.
     """
     groups = near_duplicate_groups(docs, width, percent, scratch=scratch)
-    first = (
-        groups.where("n_shingles > 0")
-        .groupBy("group")
-        .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("row"))
-        .select("row.doc_id", "row.text_key")
-    )
-    blank = groups.where("n_shingles = 0").select("doc_id", "text_key")
-    wanted = first.union(blank).distinct().select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
-    same = docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"].cast("string")) == F.col("_key"))
-    return docs.join(wanted, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    own = ["doc_id", "text_key"]
+    filled = groups.where("n_shingles > 0")
+    first = filled.groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull(), *own)).alias("row"))
+    copies = filled.groupBy(*own).agg(F.count("*").alias("copies")).where("copies > 1")
+    wanted = first.select(*[F.col(f"row.{c}").alias(c) for c in own])
+    same = lambda a, b: a["doc_id"].eqNullSafe(b["doc_id"]) & (a["text_key"] == b["text_key"])
+    single = wanted.join(copies, same(wanted, copies), "left_anti").union(groups.where("n_shingles = 0").select(*own).distinct())
+    repeated = wanted.join(copies, same(wanted, copies), "left_semi")
+
+    def rows_of(chosen: DataFrame) -> DataFrame:
+        named = chosen.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
+        is_row = docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"].cast("string")) == F.col("_key"))
+        return docs.join(named, is_row, "left_semi")
+
+    # Only rows that are repeated as they stand are shuffled once more.
+    return rows_of(single).unionByName(rows_of(repeated).dropDuplicates(["doc_id", "text"]))
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:

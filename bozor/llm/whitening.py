@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -136,19 +137,26 @@ def stepped_vectors(vectors: DataFrame, id_column: str = "vec_id", column: str =
     countable = F.forall(entries, lambda c: c.isNotNull() & (F.abs(c) < F.lit(2.0**50)))
     steps = F.transform(entries, lambda c: F.floor(c * STEPS).cast("long") + OFFSET)
     found = vectors.where(F.col(column).isNotNull() & countable & (F.size(entries) > 0))
-    found = found.select(F.col(id_column).cast("string").alias("id"), steps.alias("x"))  # text keeps large ids exact in pandas
+    found = found.select(F.col(id_column).cast("long").alias("id"), steps.alias("x"))
     lengths = found.groupBy(F.size("x").alias("size")).agg(F.count("*").alias("n")).orderBy(F.desc("n"), F.desc("size"))
     usual = lengths.first()
     return found.where(F.size("x") == (usual["size"] if usual else 0))
 
 
-def _packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _matrix(vectors: pa.Array) -> np.ndarray:
+    """A column of vectors of equal length as the rows of a matrix."""
+    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
+
+
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        if len(batch):
-            matrix = np.stack(batch["x"])
+        if batch.num_rows:
+            matrix = _matrix(batch["x"])
             rows = max(1, BLOCK_ENTRIES // matrix.shape[1])
             parts = [matrix[i : i + rows] for i in range(0, len(matrix), rows)]
-            yield pd.DataFrame({"vectors": [len(part) for part in parts], "data": [part.tobytes() for part in parts]})
+            yield pa.RecordBatch.from_pydict(
+                {"vectors": [len(part) for part in parts], "data": [part.tobytes() for part in parts]}
+            )
 
 
 def _summed(blocks: DataFrame, size: int, part: Part, exact: bool = False) -> np.ndarray:
@@ -211,7 +219,7 @@ def fit_whitening(steps: DataFrame, components: int = COMPONENTS, scratch: Scrat
     Components without variance, as in vectors that lie in a plane, are left out.
     """
     scratch = scratch or Scratch(steps.sparkSession, "whitening")
-    blocks = scratch.keep(steps.select("x").distinct().mapInPandas(_packed, "vectors long, data binary"), "fit-list")
+    blocks = scratch.keep(steps.select("x").distinct().mapInArrow(_packed, "vectors long, data binary"), "fit-list")
     count = blocks.agg(F.sum("vectors")).first()[0] or 0
     if count < 2:
         return None
@@ -245,15 +253,18 @@ def fit_whitening(steps: DataFrame, components: int = COMPONENTS, scratch: Scrat
 def whitened_vectors(steps: DataFrame, fitted: Whitening) -> DataFrame:
     """(id, deviation, whitened) for every row of ``steps`` (id, x); repeated rows each give one."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if len(batch):
-                x = np.stack(batch["x"])
-                yield pd.DataFrame(
-                    {"id": batch["id"], "deviation": fitted.centre.deviation(x), "whitened": list(fitted.apply(x))}
+            if batch.num_rows:
+                x = _matrix(batch["x"])
+                white = fitted.apply(x)
+                ends = np.arange(len(x) + 1, dtype=np.int32) * white.shape[1]
+                yield pa.RecordBatch.from_arrays(
+                    [batch["id"], pa.array(fitted.centre.deviation(x)), pa.ListArray.from_arrays(ends, white.ravel())],
+                    ["id", "deviation", "whitened"],
                 )
 
-    found = steps.mapInPandas(run, "id string, deviation string, whitened array<double>")
+    found = steps.mapInArrow(run, "id long, deviation string, whitened array<double>")
     return found.withColumn("deviation", F.col("deviation").cast("decimal(38,0)"))
 
 
@@ -268,7 +279,7 @@ def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
     shares = F.array(*[F.lit(float(share)) for share in fitted.explained])
     rows = whitened_vectors(steps, fitted).select("id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
     return rows.select(
-        F.col("id").cast("long").alias("vec_id"), (F.col("at") + 1).alias("component"), F.lit(fitted.centre.count).cast("long").alias("n"),
+        F.col("id").alias("vec_id"), (F.col("at") + 1).alias("component"), F.lit(fitted.centre.count).cast("long").alias("n"),
         F.col("deviation").try_cast("long").alias("deviation"), "whitened", shares[F.col("at")].alias("explained"),
         F.lit(fitted.identity_error).alias("identity_error"),
     )

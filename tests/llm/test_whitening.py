@@ -48,12 +48,12 @@ def test_components_equal_a_dense_decomposition(spark):
     assert np.allclose(np.abs((fitted.vectors * wanted[:, ::-1][:, :16]).sum(axis=0)), 1, atol=1e-10)
 
     found = {r.id: r for r in whitened_vectors(steps, fitted).collect()}
-    assert set(found) == {str(i) for i in range(301)} | {None, str(2**60 + 1)}
+    assert set(found) == {*range(301), None, 2**60 + 1}
     own = np.floor(64 * np.array(vectors[7], dtype=float)).astype(int) + 1_000_000
     sums = x.sum(axis=0)
-    assert found["7"].deviation == sum((len(x) * int(v) - int(s)) ** 2 for v, s in zip(own, sums, strict=True))
+    assert found[7].deviation == sum((len(x) * int(v) - int(s)) ** 2 for v, s in zip(own, sums, strict=True))
     centred = np.array([float(int(v) - Fraction(int(s), len(x))) for v, s in zip(own, sums, strict=True)])
-    assert np.allclose(found["7"].whitened, centred @ fitted.vectors / np.sqrt(fitted.values), atol=1e-9)
+    assert np.allclose(found[7].whitened, centred @ fitted.vectors / np.sqrt(fitted.values), atol=1e-9)
 
 
 def test_vectors_without_variance(spark):

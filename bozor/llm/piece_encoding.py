@@ -14,9 +14,11 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 from bozor.sources.tables import table_path
 
 SPACE = "▁"  # how a model writes a blank
-BATCH_CHARS = 4_000_000  # encoded texts are handed on after so many characters
+BATCH_BYTES = 4_000_000  # encoded texts are handed on after about so many bytes of text
 # Fields of a stored model and the piece types used here.
 PIECES, TRAINER, NORMALIZER = 1, 2, 3
 UNKNOWN, USER_DEFINED, BYTE = 2, 4, 6
@@ -184,20 +186,28 @@ class PieceEncoder:
         character = np.append(np.cumsum(_lead_bytes(new.encode())) - 1, len(source) - 1)[cuts]
         old = text.encode()
         starts = np.append(np.flatnonzero(_lead_bytes(old)), len(old))
-        return ids, starts[source[character]]
+        return ids, starts[source[character]].astype(np.int32)
+
+
+def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
+    """The arrays as one column, without a Python object for each entry."""
+    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, arrays)], dtype=np.int32), np.concatenate(arrays))
 
 
 def _encoded(model: bytes, add_end: bool):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = PieceEncoder(model)
+        end = np.array([encoder.end_id] if add_end else [], np.int32)
         for batch in batches:
-            done = np.cumsum([len(text or "") for text in batch["text"]]) // BATCH_CHARS
-            for _, texts in batch.groupby(done):
-                ids, bounds = zip(*(encoder.encode(text or "") for text in texts["text"]), strict=True)
-                if add_end:
-                    ids = [np.append(i, np.int32(encoder.end_id)) for i in ids]
-                    bounds = [np.append(b, b[-1]) for b in bounds]
-                yield pd.DataFrame({"doc_id": texts["doc_id"], "ids": ids, "bounds": bounds})
+            done = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0)) // BATCH_BYTES
+            edges = [0, *(np.flatnonzero(np.diff(done)) + 1).tolist(), batch.num_rows]
+            for first, last in pairwise(edges):
+                if first < last:
+                    part = batch.slice(first, last - first)
+                    ids, bounds = zip(*(encoder.encode(text or "") for text in part["text"].to_pylist()), strict=True)
+                    ids = [np.concatenate([i, end]) for i in ids]
+                    bounds = [np.concatenate([b, b[-1:].repeat(end.size)]) for b in bounds]
+                    yield pa.RecordBatch.from_arrays([part["doc_id"], _lists(ids), _lists(bounds)], ["doc_id", "ids", "bounds"])
 
     return run
 
@@ -213,10 +223,8 @@ def encode_documents(docs: DataFrame, model_file: str, add_end: bool = True) ->
     """
     with open(model_file, "rb") as file:
         model = file.read()
-    # As text, large ids stay exact in pandas beside rows without one.
-    texts = docs.select(F.col("doc_id").cast("string").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    encoded = texts.mapInPandas(_encoded(model, add_end), "doc_id string, ids array<int>, bounds array<long>")
-    return encoded.withColumn("doc_id", F.col("doc_id").cast("long"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    return texts.mapInArrow(_encoded(model, add_end), "doc_id long, ids array<int>, bounds array<int>")
 
 
 def decoded_text(model_file: str, ids: Column) -> Column:
@@ -224,13 +232,14 @@ def decoded_text(model_file: str, ids: Column) -> Column:
     with open(model_file, "rb") as file:
         model = file.read()
 
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         decoder = sentencepiece.SentencePieceProcessor(model_proto=model)
         for batch in batches:
-            yield pd.Series([None if held is None else decoder.decode(held.tolist()) for held in batch], dtype=object)
+            held, edges = batch.values.to_numpy(), batch.offsets.to_pylist()
+            texts = [decoder.decode(held[first:last].tolist()) for first, last in pairwise(edges)]
+            yield pa.array(texts, pa.string(), mask=batch.is_null().to_numpy(zero_copy_only=False))
 
-    run.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
-    return F.pandas_udf(run, "string")(ids)
+    return F.arrow_udf(run, "string")(ids)
 
 
 def document_pieces(spark: SparkSession, root: str, model_file: str | None = None) -> DataFrame:

@@ -112,17 +112,18 @@ _TRIGGER = re.compile(r"[0-9@]|[\[({<][Aa][Tt][\])}>]")
 _CUES = {"call", "tel", "tel.", "tel:", "phone", "phone:", "mobile", "fax", "card", "server", "host", "ip", "mail", "email"}
 CONTEXT = 2
 BUCKETS = 4096
+# What a task holds at once, which bounds its memory; neither changes the result.
+WORDS_AT_ONCE, CHAINS_AT_ONCE = 20_000, 512
 
 
 def word_features(words: list[str]) -> np.ndarray:
     """Hashed shape features of each word and of its neighbours, as bucket numbers."""
     shapes = []
     for word in words:
-        short = word[:64]
-        shape = re.sub(r"[^\W\d_]", "a", re.sub(r"[0-9]", "0", short))
-        digits = sum(c.isdigit() for c in short)
+        shape = re.sub(r"[^\W\d_]", "a", re.sub(r"[0-9]", "0", word))
+        digits = sum(c.isdigit() for c in word)
         shapes.append(
-            (re.sub(r"(.)\1+", r"\1", shape), shape[:12], f"d{min(digits, 16)}", "cue " + short.lower() if short.lower() in _CUES else "word")
+            (re.sub(r"(.)\1+", r"\1", shape), shape[:12], f"d{min(digits, 16)}", "cue " + word.lower() if word.lower() in _CUES else "word")
         )
     edge = ("", "", "", "")
     padded = [edge, *shapes, edge]
@@ -187,6 +188,15 @@ class TagChain:
         pairs = np.exp(ahead[:-1, :, None] + self.step + (scores[1:] + back[1:])[:, None, :] - whole).sum(0)
         return np.exp(ahead + back - whole), pairs
 
+    def emissions(self, words: list[str]) -> np.ndarray:
+        """What each word and its neighbours say for each tag."""
+        parts = []
+        for at in range(0, len(words), WORDS_AT_ONCE):
+            skip = min(at, 1)  # the word before the block is there as a neighbour only
+            features = word_features(words[at - skip : at + WORDS_AT_ONCE + 1])
+            parts.append(self.emit[features[skip : skip + WORDS_AT_ONCE]].sum(1))
+        return np.concatenate(parts)
+
     def best_tags(self, scores: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Viterbi over a batch (chains, words, tags); words past a chain's length are 0."""
         chains, longest, n = scores.shape
@@ -206,7 +216,7 @@ class TagChain:
 
 
 def _chains(text: str) -> Iterator[list[re.Match]]:
-    """Words with a digit or an at sign, plain or spelled out, with their neighbours; chains that touch are one, of at most 200 words."""
+    """Words with a digit or an at sign, plain or spelled out, with their neighbours; chains that touch are one."""
     held: list[re.Match] = []
     last = None
     for i, m in enumerate(_WORD.finditer(text)):
@@ -218,13 +228,22 @@ def _chains(text: str) -> Iterator[list[re.Match]]:
                 yield held
                 last, held = None, held[-CONTEXT:]
             held = held[-CONTEXT:]
-        if last is not None and len(held) >= 200:
-            yield held
-            last, held = None, []
     if last is not None:
         yield held
 
 
+def _batches(chains: list[list[re.Match]]) -> Iterator[list[int]]:
+    """Numbers of chains of like length, few enough to be padded to the longest one."""
+    batch: list[int] = []
+    for c in sorted(range(len(chains)), key=lambda c: len(chains[c])):
+        if batch and (len(batch) == CHAINS_AT_ONCE or (len(batch) + 1) * len(chains[c]) > 10 * WORDS_AT_ONCE):
+            yield batch
+            batch = []
+        batch.append(c)
+    if batch:
+        yield batch
+
+
 def added_spans(texts: list[str], found: list[list[Span]], field: TagChain) -> list[list[Span]]:
     """Spans that the field finds apart from those already ``found``, for a batch of texts."""
     owners, chains = [], []
@@ -234,13 +253,11 @@ def added_spans(texts: list[str], found: list[list[Span]], field: TagChain) -> l
                 owners.append(i)
                 chains.append(chain)
     out: list[list[Span]] = [[] for _ in texts]
-    order = sorted(range(len(chains)), key=lambda c: len(chains[c]))
-    for at in range(0, len(order), 512):  # chains of like length share a batch
-        batch = order[at : at + 512]
+    for batch in _batches(chains):
         lengths = np.array([len(chains[c]) for c in batch])
         scores = np.zeros((len(batch), lengths[-1], len(KINDS) + 1))
         for row, c in enumerate(batch):
-            scores[row, : lengths[row]] = field.emit[word_features([m[0] for m in chains[c]])].sum(1)
+            scores[row, : lengths[row]] = field.emissions([m[0] for m in chains[c]])
         for row, tags in enumerate(field.best_tags(scores, lengths)):
             if tags.any():
                 out[owners[batch[row]]] += _joined(chains[batch[row]], tags.tolist())

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from bozor.sources.tables import table_path
 
 # Frequent short words of English, French, German and Spanish.
+STOP_WORD_LANGUAGES = ["en", "fr", "de", "es"]
 STOP_WORDS = (
     "the of and to in is that it for on with as by this be are was from at or "
     "le la les de des du un une et est dans que qui pour par sur au avec "
@@ -19,7 +20,7 @@ STOP_WORDS = (
     "el los las en una por con para se su como del al es lo"
 ).split()
 
-# measure, least, most, from this number of words on
+# measure, least, most, from this number of words on. The share of stop words counts only where the list can fit.
 THRESHOLDS: list[tuple[str, float | None, float | None, int]] = [
     ("mean_word_chars", 2.0, 25.0, 50),
     ("symbols_per_word", None, 0.3, 0),
@@ -96,6 +97,7 @@ def measures(text: Column) -> Column:
             F.length(F.regexp_replace(text, r"[^#*$%&|<>]+", "")).alias("n_symbols"),
             repeated_words(w).alias("n_repeat_words"),
             F.size(F.filter(w, lambda x: F.lower(x).isin(STOP_WORDS))).alias("n_stop_words"),
+            F.length(F.regexp_replace(text, r"[\P{L}\p{IsLatin}]+", "")).alias("n_other_letters"),
             line_counts.alias("lines"),
         ),
     )
@@ -118,11 +120,15 @@ def judge_quality(docs: DataFrame, thresholds=None) -> DataFrame:
 
     The base rules refuse texts of fewer than 50 words and texts in which more
     than half of the words lie in repeated three-word windows. Null, empty and
-    blank texts count as 0 everywhere and are refused. Other columns are not read.
+    blank texts count as 0 everywhere and are refused. A share of stop words is
+    asked only of texts in Latin script, and not where a column ``lang`` names a
+    language without a list. Other columns are not read.
     """
+    lang = F.col("lang").cast("string") if "lang" in docs.columns else F.lit(None).cast("string")
     thresholds = THRESHOLDS if thresholds is None else thresholds
-    m = docs.select("doc_id", measures(F.col("text").cast("string")).alias("m")).select(
+    m = docs.select("doc_id", lang.alias("lang"), measures(F.col("text").cast("string")).alias("m")).select(
         "doc_id",
+        (F.coalesce(F.col("lang").isin(STOP_WORD_LANGUAGES), F.lit(True)) & (2 * F.col("m.n_other_letters") <= F.col("m.word_chars"))).alias("has_list"),
         *[F.col(f"m.{c}").cast("long").alias(c) for c in ("n_words", "word_chars", "n_symbols")],
         *[F.col(f"m.lines.{c}").cast("long").alias(c) for c in ("n_dup_lines", "n_lines", "n_bullets")],
         *[F.col(f"m.{c}").cast("long").alias(c) for c in ("n_repeat_words", "n_stop_words")],
@@ -131,7 +137,7 @@ def judge_quality(docs: DataFrame, thresholds=None) -> DataFrame:
     values = {
         "mean_word_chars": F.col("word_chars") / words,
         "symbols_per_word": F.col("n_symbols") / words,
-        "stop_word_share": F.col("n_stop_words") / words,
+        "stop_word_share": F.when(F.col("has_list"), F.col("n_stop_words") / words).otherwise(F.lit(1.0)),
         "dup_line_share": F.col("n_dup_lines") / lines,
         "bullet_line_share": F.col("n_bullets") / lines,
     }

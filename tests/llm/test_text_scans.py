@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import random
 import re
 from collections import Counter
 
+import numpy as np
+
 from bozor.llm import personal_data, secret_scan
 from bozor.llm.quality_rules import judge_quality
 from tests.llm.conftest import frame
@@ -45,6 +48,15 @@ def test_rules_refuse_junk_and_keep_prose(spark):
     assert got == {1: True, 2: False, 3: False}
 
 
+def test_stop_words_are_asked_only_where_the_list_fits(spark):
+    letters = "абвгдежзиклмнопрст"
+    cyrillic = " ".join(a + b + "о" for a in letters for b in letters)
+    latin = " ".join(f"{a}{b}ow" for a in "bcdfghklmn" for b in "bcdfghklmnprst")
+    docs = spark.createDataFrame([(1, cyrillic, None), (2, latin, "pl"), (3, latin, "en"), (4, latin, None)], "doc_id long, text string, lang string")
+    assert {r.doc_id: r.kept for r in judge_quality(docs).collect()} == {1: True, 2: True, 3: False, 4: False}
+    assert not any(r.kept for r in judge_quality(docs.select("doc_id", "text").where("doc_id > 1")).collect())
+
+
 # The patterns as stated, each run from left to right.
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
@@ -83,6 +95,62 @@ def test_field_adds_forms_that_the_patterns_miss(spark, odd_docs, no_docs):
     assert personal_data.find_personal_data(no_docs).count() == 0
 
 
+def test_chains_and_words_of_any_length_are_read_whole():
+    # Numbers made up for the test.
+    field = personal_data.TagChain()
+    add = lambda text: personal_data.added_spans([text], [personal_data.pattern_spans(text)], field)[0]
+    ending = "and then call us on (202) 555-0188 today"
+    for before in range(190, 205):
+        text = "page 12 " * (before // 2) + "and " * (before % 2) + ending
+        start = text.index("(202)")
+        assert ("phone", start, start + 14) in add(text), before
+    words = [f"w{i}" if i % 7 else f"{i}-{i}" for i in range(1000)]
+    whole = field.emissions(words)
+    short, personal_data.WORDS_AT_ONCE = personal_data.WORDS_AT_ONCE, 64
+    try:
+        assert (field.emissions(words) == whole).all()
+    finally:
+        personal_data.WORDS_AT_ONCE = short
+    long = "x" * 70
+    assert (field.emissions([long + "1"]) != field.emissions([long + "@"])).any()
+
+
+def test_best_tags_equal_trying_every_chain():
+    field = personal_data.TagChain(rounds=3)
+    pick = np.random.default_rng(5)
+    lengths = np.array([1, 2, 3, 5, 5])
+    scores = np.where(np.arange(5)[None, :, None] < lengths[:, None, None], pick.normal(size=(5, 5, 5)), 0)
+    field.step = pick.normal(size=(5, 5))
+    for row, tags in enumerate(field.best_tags(scores, lengths)):
+        n = lengths[row]
+        weigh = lambda t, row=row: sum(scores[row, i, x] for i, x in enumerate(t)) + sum(field.step[a, b] for a, b in itertools.pairwise(t))
+        assert tuple(tags[:n]) == max(itertools.product(range(5), repeat=int(n)), key=weigh)
+
+
+def test_field_finds_data_in_lines_that_it_was_not_trained_on():
+    # Names, addresses and numbers made up for the test.
+    lines = [
+        ("you may call {202.555.0164} before noon", "phone"), ("my phone: {(303) 555-0121} is on all day", "phone"),
+        ("tel. {030 5550 0182} from 8 to 16", "phone"), ("fax {0049 30 5550 0173} still works", "phone"),
+        ("send it to {r_diaz [at] garden.example} please", "email"), ("write to {press (at) museum.example} for photos", "email"),
+        ("mail {root@localhost} when it stops", "email"), ("the host {2001:db8::1f70:999:7348} was slow", "ip"),
+        ("server {fe80::2aa:ff:fe9a:4ca2} is back", "ip"), ("card {4012.8888.8888.1881} was refused", "card"),
+        ("paid by card {3714 496353 98431} in may", "card"),
+    ]
+    clean = [
+        "in 2011 the village had 2,340 people and 12 shops", "see table 7 on page 212 for all 48 results",
+        "release 3.14.2 came on 2023-11-05 at 09:30", "the bridge is 1,280 m long and 32 m wide", "order 88213 holds 4 items for 75.20 in total",
+    ]
+    field = personal_data.TagChain()
+    spans = lambda text: (found := personal_data.pattern_spans(text)) + personal_data.added_spans([text], [found], field)[0]
+    hits = 0
+    for line, kind in lines:
+        start, end = line.index("{"), line.index("}") - 1
+        hits += any(k == kind and s < end and e > start for k, s, e in spans(line.replace("{", "").replace("}", "")))
+    assert hits >= 0.8 * len(lines)
+    assert sum(bool(spans(line)) for line in clean) == 0
+
+
 def plain_secrets(text):
     assign = re.compile(
         r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""

@@ -4,7 +4,8 @@ Labelled pages count as good or bad outcomes of their host. A host's rate is
 estimated with a beta-binomial prior taken from its registered domain, whose own
 rate leans on its public suffix, whose rate leans on all labelled pages. Hosts
 with few labels thus stay close to their surroundings. A page is blocked when
-even the lower bound of its host's rate of bad pages is above a limit.
+even the lower bound of its host's rate of bad pages is above the rate of all
+labelled pages: the host is surely worse than usual.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ RULES = [
 DOUBLE_SUFFIXES = "co.uk org.uk ac.uk gov.uk com.au net.au org.au co.jp co.nz co.za com.br com.cn com.mx co.in com.tr".split()
 
 PRIOR_PAGES = 10.0  # how many pages a level's parent counts for
-LEAST_RATE = 0.5  # a host is blocked when its rate of bad pages surely lies above this
+MOST_RATE = 0.5  # a host that surely has more bad pages than this is blocked even where that is usual
 BOUND_WIDTH = 1.645  # standard deviations below the mean: a one-sided bound of 95 %
 
 
@@ -66,9 +67,9 @@ def _levels(df: DataFrame) -> DataFrame:
 
 
 def host_reputation(outcomes: DataFrame) -> DataFrame:
-    """(host, n_pages, n_bad, bad_rate, bad_rate_bound) from labelled pages (host, bad).
+    """(host, n_pages, n_bad, bad_rate, bad_rate_bound, usual_rate) from labelled pages (host, bad).
 
-    Rows with a null host or outcome say nothing and are left out. Counts are
+    ``usual_rate`` is that of all labelled pages, the same in every row. Rows with a null host or outcome say nothing and are left out. Counts are
     taken by host first, so a host with many pages reaches each shuffle as a few rows.
     """
     hosts = (
@@ -92,8 +93,10 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     b = F.col("n_pages") - F.col("n_bad") + PRIOR_PAGES * (1 - F.col("mean"))
     rate = a / (a + b)
     spread = F.sqrt(a * b / ((a + b) * (a + b) * (a + b + 1)))
-    return hosts.join(by_domain, "domain").select(
-        "host", "n_pages", "n_bad", rate.alias("bad_rate"), (rate - BOUND_WIDTH * spread).alias("bad_rate_bound")
+    return (
+        hosts.join(by_domain, "domain")
+        .select("host", "n_pages", "n_bad", rate.alias("bad_rate"), (rate - BOUND_WIDTH * spread).alias("bad_rate_bound"))
+        .crossJoin(F.broadcast(overall.select(F.col("mean").alias("usual_rate"))))
     )
 
 
@@ -108,9 +111,9 @@ def filter_urls(pages: DataFrame, outcomes: DataFrame, rules=None) -> DataFrame:
     host, path = url_parts(F.col("url").cast("string"))
     parts = pages.select("page_id", host.alias("host"), path.alias("path"))
     labelled = outcomes.select("page_id", "bad").join(parts.select("page_id", "host"), "page_id")
-    reputation = host_reputation(labelled.where("host <> ''").select("host", "bad")).select("host", "bad_rate_bound")
+    reputation = host_reputation(labelled.where("host <> ''").select("host", "bad")).select("host", "bad_rate_bound", "usual_rate")
     ruled = parts.withColumn("fits", fitting_rule(F.col("host"), F.col("path"), RULES if rules is None else rules))
-    own = F.when(F.col("bad_rate_bound") > LEAST_RATE, F.lit("block")).otherwise(F.lit("allow"))
+    own = F.when(F.col("bad_rate_bound") > F.least("usual_rate", F.lit(MOST_RATE)), F.lit("block")).otherwise(F.lit("allow"))
     return ruled.join(reputation, "host", "left").select(
         "page_id",
         "host",
@@ -121,9 +124,15 @@ def filter_urls(pages: DataFrame, outcomes: DataFrame, rules=None) -> DataFrame:
     )
 
 
+def shown_document(url: Column) -> Column:
+    """The number of the document that a page shows: the last number in its path. Null where there is none."""
+    return F.regexp_extract(url_parts(url)[1], r"([0-9]+)[^0-9]*$", 1).try_cast("long")
+
+
 def page_url_verdicts(spark: SparkSession, root: str) -> DataFrame:
-    """Allow or block every stored page by its URL; a page is bad when its text is labelled poor or toxic."""
+    """Allow or block every stored page by its URL; a page is bad when the document it shows is labelled poor or toxic."""
     pages = spark.read.parquet(table_path(root, "pages"))
     labels = spark.read.parquet(table_path(root, "labels"))
     bad = (F.col("quality") == 0) | (F.col("toxic") == 1)
-    return filter_urls(pages, labels.select(F.col("doc_id").alias("page_id"), bad.alias("bad")))
+    shown = pages.select("page_id", shown_document(F.col("url")).alias("doc_id"))
+    return filter_urls(pages, shown.join(labels.select("doc_id", bad.alias("bad")), "doc_id").select("page_id", "bad"))

@@ -7,10 +7,16 @@ lowest density on the path from it up to ``body`` is the page's threshold: parts
 beside that path belong to the article too if they are at least as dense, so an
 article in several sections stays whole.
 
-Elements that never belong to an article (scripts, forms, menus, page headers
-and footers) and elements whose class, id or role names such a part are left
-out before densities are computed. A named element that holds most of the
-page's text is no such part but a wrapper (``has-sidebar``) and stays.
+Elements that never belong to an article (scripts, menus, page headers and
+footers) and elements whose class, id or role names such a part are left out
+before densities are computed. A form or a named element that holds most of the
+page's text is no such part but a wrapper (``has-sidebar``) and stays. So does
+the header of the article itself. What has comments for a title, or is marked
+as a comment, is left out whatever its name.
+
+Beside the path, two kinds of parts belong to the article even if they are
+thin: all that stands in its ``article`` element, and sections with a heading
+next to the one that holds the core. Lists of links never do.
 """
 
 from __future__ import annotations
@@ -27,11 +33,12 @@ from bozor.sources.tables import table_path
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 LEFT_OUT = set(
-    "script style noscript template head title nav header footer aside form button select textarea "
-    "iframe object svg canvas dialog menu figcaption".split()
+    "script style noscript template head title nav footer aside button select textarea "
+    "iframe object svg canvas dialog menu".split()
 )
 BLOCKS = set(
-    "address article blockquote body center dd details div dl dt fieldset figure h1 h2 h3 h4 h5 h6 hr html li main "
+    "address article blockquote body center dd details div dl dt fieldset figcaption figure form h1 h2 h3 h4 h5 h6 "
+    "header hr html li main "
     "ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
@@ -43,25 +50,35 @@ CLOSES = {
 HOLDERS = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"table"}, "th": {"table"}}
 # Elements that may stand in a page's head; any other one, or text, ends it.
 HEAD_PARTS = set("base link meta noscript script style template title".split())
-# Words in class, id or role that name a part outside the article.
+# Names of reader comments in class, id or role.
+COMMENT_NAMES = r"comments?|disqus|replies|guestbook|(?:user|reader|visitor|customer)[_-]?(?:reviews?|feedback|opinions?)"
+# Words in class, id or role that name a part outside the article. Those of the second group also occur in the names of
+# ordinary sections (related-work, notice-period), so they count only at the end of a name or before a word for layout.
 PARTS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|sponsored|promo|banner|nav|navbar|navigation|menu|breadcrumbs?|"
-    r"sidebar|complementary|footer|header|masthead|contentinfo|comments?|disqus|replies|cookies?|consent|notice|alert|"
-    r"popup|modal|newsletter|subscribe|signup|login|share|sharing|social|related|recommended|widget|search|pagination|"
-    r"copyright|disclaimer)(?=$|[\s_-])",
+    r"(?:^|[\s_-])(?:(?:ads?|adverts?|advertisements?|sponsored|promo|banner|nav|navbar|navigation|menu|breadcrumbs?|"
+    r"sidebar|complementary|footer|contentinfo|cookies?|consent|popup|modal|newsletter|subscribe|signup|login|widget|"
+    r"pagination|copyright|disclaimer|" + COMMENT_NAMES + r")(?=$|[\s_-])|"
+    r"(?:notice|alert|share|sharing|social|related|recommended|search)(?=$|\s|[_-]+(?:articles?|area|banner|bar|block|"
+    r"box|buttons?|container|content|form|icons?|inner|items?|links?|list|media|message|news|pages?|posts?|products?|"
+    r"section|stories|topics?|videos?|wrap|wrapper|[0-9]+)(?:$|[\s_-])))",
     re.IGNORECASE,
 )
+HEADER = re.compile(r"(?:^|[\s_-])(?:header|masthead)(?=$|[\s_-])", re.IGNORECASE)
+OWN_HEADER = re.compile(r"(?:^|\s)(?:article|entry|post|story)[_-]+header(?=$|[\s_-])", re.IGNORECASE)
 # A named element with a greater share of the page's text is a wrapper. What is plainly called an ad or comments
 # may well outweigh a short article.
 WRAPPER, PLAIN_WRAPPER = 0.5, 0.9
-COMMENTS = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies)(?=$|[\s_-])", re.IGNORECASE)
+COMMENTS = re.compile(rf"(?:^|[\s_/-])(?:{COMMENT_NAMES}|usercomments)(?=$|[\s_-])", re.IGNORECASE)
+# Titles of comment sections, with or without their number.
+COMMENTS_TITLE = re.compile(r"[\W\d]*(?:reader |user )?(?:comments?|kommentare?|commentaires?|comentarios?)[\W\d]*", re.IGNORECASE)
 
 
 class Node:
-    __slots__ = ("tag", "parent", "parts", "left_out", "most", "chars", "tags", "link_chars", "link_tags", "density", "score")
+    __slots__ = ("tag", "parent", "parts", "left_out", "in_article", "most", "chars", "tags", "link_chars", "link_tags", "density", "score")
 
     def __init__(self, tag: str, parent: Node | None, left_out: bool = False):
         self.tag, self.parent, self.left_out = tag, parent, left_out
+        self.in_article = tag == "article" or (parent is not None and parent.in_article)
         self.parts: list[Node | str] = []
         self.most: float | None = None  # the share of the page's text up to which its name leaves it out
         self.chars = self.tags = self.link_chars = self.link_tags = 0
@@ -105,10 +122,16 @@ class PageTree(HTMLParser):
             self._close(CLOSES[tag], HOLDERS.get(tag, set()))
         named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
         hidden = any(k == "hidden" for k, _ in attrs)
-        node = Node(tag, self.at, self.at.left_out or tag in LEFT_OUT or hidden)
-        if named and PARTS.search(named):
-            plain = COMMENTS.search(named) or any(PARTS.fullmatch(name) for name in named.split())
+        own_header = self.at.in_article or OWN_HEADER.search(named)
+        node = Node(tag, self.at, self.at.left_out or tag in LEFT_OUT or hidden or (tag == "header" and not own_header))
+        marked = " ".join(v for k, v in attrs if v and k in ("itemprop", "itemtype"))
+        if COMMENTS.search(named) or COMMENTS.search(marked):
+            node.most = PLAIN_WRAPPER
+        elif PARTS.search(named) or (not own_header and HEADER.search(named)):
+            plain = any(PARTS.fullmatch(name) or HEADER.fullmatch(name) for name in named.split())
             node.most = PLAIN_WRAPPER if plain else WRAPPER
+        elif tag == "form":
+            node.most = WRAPPER
         self.at.parts.append(node)
         self.order.append(node)
         if tag not in VOID:
@@ -140,7 +163,13 @@ def _own_chars(node: Node) -> int:
 
 
 def _leave_out_named(order: list[Node]) -> None:
-    """Leave out the elements whose names say so, unless they hold most of the text (children follow their parents)."""
+    """Leave out the elements whose names or titles say so, unless they hold most of the text (children follow their parents)."""
+    for node in order:
+        up = node.parent
+        if node.tag in HEADINGS and up.parent and up.tag not in ("article", "main") and not node.left_out:
+            first = next((x for x in up.parts if isinstance(x, Node) or x.strip()), None)
+            if first is node and COMMENTS_TITLE.fullmatch(" ".join(_blocks(node))):
+                up.most = PLAIN_WRAPPER
     if all(node.most is None for node in order):
         return
     held = {id(node): _own_chars(node) for node in order}
@@ -218,6 +247,12 @@ def _sections(node: Node, path: set[int], share: float) -> list[Node]:
     return sections
 
 
+def _titled(node: Node) -> bool:
+    """Whether a node opens with a heading."""
+    first = next((x for x in node.parts if isinstance(x, Node) or x.strip()), None)
+    return isinstance(first, Node) and (first.tag in HEADINGS or first.tag == "header")
+
+
 def _blocks(top: Node) -> list[str]:
     blocks: list[str] = []
     held: list[str] = []
@@ -275,9 +310,11 @@ def main_text(html: str | None) -> str:
             chosen.append(node)
             continue
         inside = _sections(node, path, share)
-        dense = [id(n) in path or n.density >= threshold for n in inside]
+        alike = {n.tag for n in inside if id(n) in path}
+        thin = [2 * n.link_chars < n.chars and (node.in_article or (n.tag in alike and _titled(n))) for n in inside]
+        dense = [id(n) in path or n.density >= threshold or t for n, t in zip(inside, thin, strict=True)]
         # A heading belongs to the text that it stands above.
-        titled = [n.tag in HEADINGS and any(dense[i + 1 : i + 2]) for i, n in enumerate(inside)]
+        titled = [n.tag in HEADINGS | {"header"} and any(dense[i + 1 : i + 2]) for i, n in enumerate(inside)]
         level += [n for n, d, t in zip(inside, dense, titled, strict=True) if d or t][::-1]
     return "\n\n".join(x for n in chosen for x in _blocks(n))
 

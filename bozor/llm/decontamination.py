@@ -32,11 +32,12 @@ def normal_words(text: Column) -> Column:
 
 
 def shingles(words: Column) -> Column:
-    """The hash of each window of five words, in text order; none for fewer words."""
-    return F.transform(
+    """The hash of each window of five words, in text order. Fewer words are one shingle as a whole."""
+    windows = F.transform(
         F.slice(words, 1, F.greatest(F.size(words) - (SHINGLE - 1), F.lit(0))),
         lambda w, i: F.xxhash64(w, *[F.get(words, i + k) for k in range(1, SHINGLE)]),
     )
+    return F.when(F.size(words).between(1, SHINGLE - 1), F.array(F.xxhash64(F.size(words), words))).otherwise(windows)
 
 
 def weighted_shingles(benchmark: DataFrame, similarity: float) -> DataFrame:
@@ -46,7 +47,7 @@ def weighted_shingles(benchmark: DataFrame, similarity: float) -> DataFrame:
     """
     items = (
         benchmark.select("item_id", normal_words(F.col("text").cast("string")).alias("words"))
-        .where(F.size("words") >= SHINGLE)
+        .where(F.size("words") > 0)
         .dropDuplicates()
         .select(F.xxhash64("item_id", "words").alias("item"), "item_id", F.size("words").alias("n_words"), shingles(F.col("words")).alias("s"))
     )
@@ -67,7 +68,7 @@ def best_window(hits: Column, n_words: Column) -> Column:
 
     Some heaviest window starts with a hit: one that doesn't can be moved on to its first hit without loss.
     """
-    width = n_words - (SHINGLE - 1)
+    width = F.greatest(n_words - (SHINGLE - 1), F.lit(1))
     # A shingle that the window holds again later counts there.
     again = lambda h: F.transform(
         h,
@@ -103,9 +104,9 @@ def find_benchmark_passages(
 
     ``similarity`` is the share of the item's shingles, weighted by how few
     items have each, that lie in the best window of the item's length;
-    ``first_word`` is where the first of them starts. Items of fewer than five
-    words can't be told from ordinary text and match nothing, as do null and
-    empty texts. Every row is searched by itself; rows that agree in ``key``,
+    ``first_word`` is where the first of them starts. An item of fewer than five
+    words can't be told from ordinary text inside a longer one; it matches only
+    documents that hold nothing else. Null and empty texts match nothing. Every row is searched by itself; rows that agree in ``key``,
     null included, are then listed once for each item, with their best window.
     ``key`` names the column to list in place of ``doc_id``. Other columns are
     not read.

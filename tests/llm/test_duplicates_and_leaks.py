@@ -106,8 +106,8 @@ def test_planted_items_are_found_and_others_are_not(spark, odd_texts, no_docs):
     )
     docs = frame(spark, texts)
     leaks = find_benchmark_passages(docs, benchmark).collect()
-    assert sorted((r.doc_id, r.item_id) for r in leaks) == [(100, 1), (101, 2), (102, 4)]
-    assert {r.doc_id: r.first_word for r in leaks} == {100: 50, 101: 0, 102: 10}
+    assert sorted((r.doc_id, r.item_id) for r in leaks) == [(100, 1), (101, 2), (102, 4), (104, 3)]
+    assert {r.doc_id: r.first_word for r in leaks} == {100: 50, 101: 0, 102: 10, 104: 0}
     assert find_benchmark_passages(no_docs, benchmark).count() == 0
     assert find_benchmark_passages(docs, benchmark.limit(0)).count() == 0
 

@@ -22,7 +22,6 @@ from bozor.llm.scratch import Scratch
 from bozor.sources.tables import table_path
 
 SHARDS = 8
-MOST_ROUNDS = 12
 
 
 def _loads(cells: DataFrame, shards: int) -> list[int]:
@@ -53,7 +52,7 @@ def trade_places(cells: DataFrame, shards: int, scratch: Scratch) -> DataFrame:
 def propagate_groups(cells: DataFrame, room: list[int], scratch: Scratch) -> DataFrame:
     """Gather groups on few shards. ``cells`` holds (group, shard, n); ``room`` the rows each shard may hold."""
     shards = len(room)
-    for _ in range(MOST_ROUNDS):
+    while True:  # each move gathers a group further, so moves come to an end
         free = [max(0, r - n) for r, n in zip(room, _loads(cells, shards), strict=True)]
         free_of = lambda column, free=free: F.array(*[F.lit(n).cast("long") for n in free])[F.col(column)]
         tie = F.xxhash64("group", "shard")

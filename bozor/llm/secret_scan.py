@@ -97,31 +97,31 @@ def trigram_query(pattern: str) -> Query:
 
 
 def trigram_postings(docs: DataFrame, trigrams: list[str]) -> DataFrame:
-    """The inverted index (trigram, doc_id) of the given trigrams over whole texts in lower case."""
+    """The inverted index (trigram, text_key) of the given trigrams over whole texts in lower case."""
     present = held_once(
         F.lower(F.col("text")),
         lambda t: F.filter(F.array(*[F.lit(x) for x in trigrams]), lambda x: F.contains(t, x)),
     )
-    return docs.select("doc_id", F.explode(present).alias("trigram"))
+    return docs.select("text_key", F.explode(present).alias("trigram"))
 
 
 def rule_candidates(docs: DataFrame, rules: list[Rule]) -> DataFrame:
-    """(doc_id, rules): the kinds whose trigram queries a document's postings satisfy."""
+    """(text_key, rules): the kinds whose trigram queries a document's postings satisfy."""
     queries = {r.kind: q for r in rules if (q := trigram_query(r.pattern))}
     trigrams = sorted({t for q in queries.values() for clause in q for option in clause for t in option})
     if not trigrams:
-        return docs.select("doc_id", F.array().cast("array<string>").alias("rules")).limit(0)
+        return docs.select("text_key", F.array().cast("array<string>").alias("rules")).limit(0)
     # A document is in the intersection of some trigrams' postings if its postings name all of them.
     has = lambda t: F.max(F.col("trigram") == t)
     flags = (
         trigram_postings(docs, trigrams)
-        .groupBy("doc_id")
+        .groupBy("text_key")
         .agg(*[has(t).alias(f"t{i}") for i, t in enumerate(trigrams)])
     )
     flag = lambda t: F.col(f"t{trigrams.index(t)}")
     fits = lambda q: reduce(and_, [reduce(or_, [reduce(and_, map(flag, sorted(o))) for o in clause]) for clause in q])
     kinds = F.array_compact(F.array(*[F.when(fits(q), F.lit(k)) for k, q in queries.items()]))
-    return flags.select("doc_id", kinds.alias("rules")).where(F.size("rules") > 0)
+    return flags.select("text_key", kinds.alias("rules")).where(F.size("rules") > 0)
 
 
 def match_spans(text: Column, rule: Rule) -> Column:
@@ -168,8 +168,9 @@ def find_secrets(docs: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
     """
     rules = RULES if rules is None else rules
     texts = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    candidates = rule_candidates(texts, rules).withColumnRenamed("doc_id", "_id")
-    joined = texts.join(candidates, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+    # Rows without a doc_id still spread over all tasks. Should two keys be equal, both texts are candidates.
+    texts = texts.withColumn("text_key", F.xxhash64("doc_id", "text"))
+    joined = texts.join(rule_candidates(texts, rules), "text_key", "left")
     none = F.array().cast("array<struct<start:int,end:int,kind:string>>")
     found = []
     for rank, rule in enumerate(rules):

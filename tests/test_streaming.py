@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from decimal import Decimal
 
-from bozor.functions.schemas import PAYMENT_FILES
+from bozor.functions.schemas import PAYMENT_FILES, PAYMENT_REFUNDS
 from bozor.plans.silver import clean_payments
 from bozor.session import fresh_folder
 from bozor.streaming.payment_drops import (
@@ -13,6 +14,7 @@ from bozor.streaming.payment_drops import (
     read_incremental_quarantine,
     start_incremental_payments,
 )
+from bozor.streaming.payment_refunds import read_payment_refunds, refund_notices_stream, start_payment_refunds
 
 AT = datetime(2026, 1, 1, tzinfo=timezone.utc)
 
@@ -84,3 +86,31 @@ def test_stream_straight_from_a_drop_folder(spark):
     query.awaitTermination()
     rows = read_incremental_payments(spark, f"{run}/out").collect()
     assert sorted((r.payment_id, str(r.amount_uzs)) for r in rows) == [("c9", "1000.00"), ("p9", "10.00")]
+
+
+def test_refunds_meet_their_payments_whichever_lands_first(spark):
+    files, notices = fresh_folder(spark, "landing-log"), fresh_folder(spark, "notices")
+    run = fresh_folder(spark, "refund-stream")
+
+    def arrive(landed, refunds):
+        if landed:
+            land(spark, files, landed)
+        if refunds:
+            rows = [(i, payment, "click", Decimal(5), status, at) for i, payment, status, at in refunds]
+            spark.createDataFrame(rows, PAYMENT_REFUNDS).coalesce(1).write.mode("append").parquet(notices)
+        start_payment_refunds(
+            landed_files_stream(spark, files), refund_notices_stream(spark, notices), f"{run}/rows", f"{run}/checkpoint"
+        ).awaitTermination()
+        found = read_payment_refunds(spark, f"{run}/rows").collect()
+        return sorted((row.payment_id, row.refund_id or 0) for row in found)
+
+    # Made-up notices: one before its payment is known, one pending, one a second too late, one on the last second.
+    early = [
+        (1, "c2", "done", "2024-01-05 10:00:00"), (2, "p1", "pending", "2024-01-05 10:00:00"),
+        (3, "p2", "done", "2024-03-01 10:00:01"), (4, "p2", "done", "2024-03-01 10:00:00"),
+    ]
+    assert arrive(FIRST, early) == [("c1", 0), ("p1", 0), ("p2", 4)]
+    assert arrive([], []) == [("c1", 0), ("p1", 0), ("p2", 4)]
+    assert arrive(SECOND, []) == [("c1", 0), ("c2", 1), ("p1", 0), ("p2", 4)]
+    late = [(5, "c1", "done", "2024-01-01 10:00:00"), (4, "p2", "done", "2024-03-01 10:00:00"), (6, "c1", "done", "2023-12-31 10:00:00")]
+    assert arrive([], late) == [("c1", 5), ("c2", 1), ("p1", 0), ("p2", 4)]

@@ -6,6 +6,7 @@ a text's bit margins against each codeword give the nearest one; a text whose
 second-nearest codeword is almost as near is flagged as ambiguous.
 """
 
+import functools
 import pickle
 import re
 from collections.abc import Iterator
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bozor.llm.shingles import mix
+from bozor.llm.worker_memory import returning_memory
 from bozor.sources.tables import table_path
 
 UNDETERMINED = "und"
@@ -103,6 +105,7 @@ def train_language_codes(docs: DataFrame, documents: int = TRAINING_DOCUMENTS) -
     least = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1_000_000, 1_000_000 * documents // n + 1))])
     chosen = known.where(spot < least[F.col("lang")]).select("lang", "text")
 
+    @returning_memory
     def shares(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [ngram_shares(t) for t in batch["text"]]
@@ -130,8 +133,7 @@ def identify_languages(docs: DataFrame, model: LanguageCodes | None) -> DataFram
     own = ("lang_pred", "score", "ambiguous")
     kept = docs.drop(*own)
 
-    @F.pandas_udf("lang_pred string, score double, ambiguous boolean")
-    def predict(texts: pd.Series) -> pd.DataFrame:
+    def judged(texts: pd.Series) -> pd.DataFrame:
         names = np.full(len(texts), UNDETERMINED, object)
         scores = np.zeros(len(texts))
         for at in range(0, len(texts), 256):
@@ -143,6 +145,10 @@ def identify_languages(docs: DataFrame, model: LanguageCodes | None) -> DataFram
                 scores[[at + i for i in rows]] = sure
         return pd.DataFrame({"lang_pred": names, "score": scores, "ambiguous": scores < AMBIGUOUS_BELOW})
 
+    @F.pandas_udf("lang_pred string, score double, ambiguous boolean")
+    def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        yield from returning_memory(functools.partial(map, judged))(batches)
+
     named = kept.withColumn("_language", predict(F.col("text").cast("string")))
     return named.withColumns({c: F.col(f"_language.{c}") for c in own}).drop("_language")
 

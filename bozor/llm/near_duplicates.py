@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from bozor.llm.components import connected_components
 from bozor.llm.scratch import Scratch
 from bozor.llm.shingles import mix, shingle_set
+from bozor.llm.worker_memory import returning_memory
 from bozor.sources.tables import table_path
 
 COORDINATES = 256
@@ -63,6 +64,7 @@ def _sketches(width: int, lower: bool, rows: int):
     bands = COORDINATES // rows
     salts = mix(np.arange(bands, dtype=_U) + _U(11))
 
+    @returning_memory
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sizes, first, second, keys = [], [], [], []
@@ -85,6 +87,7 @@ def _sketches(width: int, lower: bool, rows: int):
 
 
 def _full_sets(width: int, lower: bool):
+    @returning_memory
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), TEXTS_AT_ONCE):
@@ -105,6 +108,7 @@ def _similar(common: int, size_a: int, size_b: int, percent: int) -> bool:
 
 
 def _verified(percent: int):
+    @returning_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
